@@ -1,0 +1,21 @@
+"""Joins against small reference tables (lexicon, stop words, phrases)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup table that is shipped whole to every task.  A sentiment
+# lexicon or stop-word list is a few thousand rows; beyond this bound the
+# join falls back to a shuffle on the join key.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def bounded_broadcast(table: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``table`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The size is checked with a count that stops after ``max_rows + 1`` rows,
+    so the check itself stays cheap however large the table is.
+    """
+    n = table.limit(max_rows + 1).count()
+    return F.broadcast(table) if n <= max_rows else table
