@@ -40,10 +40,9 @@ def offset_plan(api_pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     nxt = F.lead("o").over(Window.partitionBy("harvest_id").orderBy("o"))
     lowest = F.ceil((F.col("t") - page_size) / page_size) * page_size
     steps = known.withColumn("next_o", nxt).withColumn("stop", F.greatest(F.col("o"), lowest))
-    stops = (
-        steps.where(F.col("next_o").isNull() | (F.col("stop") < F.col("next_o")))
-        .groupBy("harvest_id")
-        .agg(F.min("stop").alias("stop"), F.min("o").alias("first_known"))
+    ends = F.col("next_o").isNull() | (F.col("stop") < F.col("next_o"))
+    stops = steps.groupBy("harvest_id").agg(
+        F.min(F.when(ends, F.col("stop"))).alias("stop"), F.min("o").alias("first_known")
     )
     last = F.when(F.col("first_known") == 0, F.col("stop")).otherwise(F.lit(0))
     plan = harvests.join(stops, "harvest_id", "left").withColumn(

@@ -67,7 +67,7 @@ FLAT_WORKS = T.StructType(
         T.StructField("route", T.StringType()),
         T.StructField("update_date", T.DateType()),
         T.StructField("source_file", T.StringType()),
-        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("landed_at", T.TimestampNTZType()),
     ]
 )
 
@@ -83,7 +83,7 @@ API_PAGES = T.StructType(
         T.StructField("request_cursor", T.StringType()),
         T.StructField("request_offset", T.IntegerType()),
         T.StructField("attempt", T.IntegerType()),
-        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
         T.StructField("http_status", T.IntegerType()),
         T.StructField("body", T.StringType()),
     ]
@@ -92,7 +92,7 @@ API_PAGES = T.StructType(
 SENTIMENT_REQUESTS = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
-        T.StructField("requested_at", T.TimestampType()),
+        T.StructField("requested_at", T.TimestampNTZType()),
         T.StructField("keyword", T.StringType()),
         T.StructField("start_date", T.StringType()),
         T.StructField("end_date", T.StringType()),
@@ -103,7 +103,7 @@ SENTIMENT_REQUESTS = T.StructType(
 DUMP_FILES = T.StructType(
     [
         T.StructField("path", T.StringType()),
-        T.StructField("modification_time", T.TimestampType()),
+        T.StructField("modification_time", T.TimestampNTZType()),
         T.StructField("length", T.LongType()),
         T.StructField("content", T.BinaryType()),
     ]
