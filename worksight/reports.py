@@ -328,3 +328,117 @@ def quarantined_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Harvested works against stored rows per update day."""
     return pagestats.ingest_reconcile(_t(spark, tables_dir, "api_pages"), _t(spark, tables_dir, "flat_works"))
+
+
+# ------------------------------------------------------------ streams
+#
+# Each stream report runs its stream over the landed table until it has
+# caught up (a scheduled catch-up run), in a fresh folder below the
+# cluster's checkpoint folder, and returns the result as stored.
+
+
+def _stream_dir(spark: SparkSession, name: str) -> str:
+    from worksight.session import new_run_dir
+
+    return new_run_dir(spark, name)
+
+
+def streamed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corpus rows the continuous ingest derives from the landed responses."""
+    from worksight.sources.tables import stream_table
+    from worksight.streaming import ingest as stream_ingest
+
+    base = _stream_dir(spark, "stream-ingest")
+    queries = stream_ingest.start_ingest(
+        stream_table(spark, tables_dir, "api_pages"), f"{base}/corpus", f"{base}/quarantine",
+        f"{base}/checkpoint",
+    )
+    for q in queries:
+        q.awaitTermination()
+    return stream_ingest.read_stream_rows(spark, f"{base}/corpus").select(
+        "route", "harvest_id", "doi", "title", "authors", "abstract", "creation_date", "update_date"
+    )
+
+
+def streamed_flagship_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship series kept current over the stream of landed rows."""
+    from worksight.sources.tables import stream_table
+    from worksight.streaming import analytics
+
+    base = _stream_dir(spark, "stream-series")
+    q = analytics.start_sentiment_series(
+        stream_table(spark, tables_dir, "flat_works"), _t(spark, tables_dir, "lexicon"),
+        FLAGSHIP_KEYWORD, FLAGSHIP_START, FLAGSHIP_END, f"{base}/series", f"{base}/checkpoint",
+        every=None,
+    )
+    q.awaitTermination()
+    return analytics.read_series(spark, f"{base}/series")
+
+
+def streamed_word_cloud(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The word cloud kept current over the stream of landed rows."""
+    from worksight.sources.tables import stream_table
+    from worksight.streaming import analytics
+
+    base = _stream_dir(spark, "stream-cloud")
+    q = analytics.start_word_cloud(
+        stream_table(spark, tables_dir, "flat_works"), _t(spark, tables_dir, "stop_words"),
+        f"{base}/cloud", f"{base}/checkpoint", every=None,
+    )
+    q.awaitTermination()
+    return analytics.read_cloud(spark, f"{base}/cloud")
+
+
+def streamed_file_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows added per landed file, over the stream of landed rows."""
+    from worksight.sources.tables import stream_table
+    from worksight.streaming import counts
+
+    base = _stream_dir(spark, "stream-file-counts")
+    q = counts.start_file_counts(
+        stream_table(spark, tables_dir, "flat_works"), f"{base}/totals", f"{base}/checkpoint"
+    )
+    q.awaitTermination()
+    return counts.read_file_counts(spark, f"{base}/totals")
+
+
+def streamed_latest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest-version table maintained by merging the stream of landed rows."""
+    from worksight.sources.tables import stream_table
+    from worksight.streaming import upsert
+
+    base = _stream_dir(spark, "stream-upsert")
+    q = upsert.start_upsert(
+        stream_table(spark, tables_dir, "flat_works"), f"{base}/table", f"{base}/checkpoint"
+    )
+    q.awaitTermination()
+    return upsert.read_table(spark, f"{base}/table")
+
+
+def streamed_request_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers to keyword requests as they arrive, over the stored corpus."""
+    from worksight.sources.tables import stream_table
+    from worksight.streaming import requests as stream_requests
+
+    base = _stream_dir(spark, "stream-requests")
+    q = stream_requests.start_answering(
+        stream_table(spark, tables_dir, "sentiment_requests"), _t(spark, tables_dir, "flat_works"),
+        _t(spark, tables_dir, "lexicon"), f"{base}/answers", f"{base}/rejected",
+        f"{base}/checkpoint",
+    )
+    q.awaitTermination()
+    return stream_requests.read_answers(spark, f"{base}/answers")
+
+
+def streamed_failed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed or unreadable responses quarantined as they land."""
+    from worksight.sources.tables import stream_table
+    from worksight.streaming import failed
+
+    base = _stream_dir(spark, "stream-failed")
+    q = failed.start_quarantine(
+        stream_table(spark, tables_dir, "api_pages"), f"{base}/failed", f"{base}/delivered",
+        f"{base}/checkpoint",
+    )
+    q.awaitTermination()
+    return failed.read_quarantine(spark, f"{base}/failed", f"{base}/delivered")
