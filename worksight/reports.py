@@ -442,3 +442,30 @@ def streamed_failed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     q.awaitTermination()
     return failed.read_quarantine(spark, f"{base}/failed", f"{base}/delivered")
+
+
+# ------------------------------------------------------------ approximate and model
+
+
+def approximate_word_cloud(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The word cloud from a bounded-memory frequent-items sketch."""
+    from worksight.plans import approx
+
+    return approx.approx_top_words(_t(spark, tables_dir, "flat_works"), _t(spark, tables_dir, "stop_words"))
+
+
+def estimated_works_per_update_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct works harvested per update day."""
+    from worksight.plans import approx
+
+    return approx.approx_distinct_dois(_t(spark, tables_dir, "flat_works"))
+
+
+def model_work_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every work's latest abstract scored by a model trained on lexicon-labelled works."""
+    from worksight.plans import model
+
+    latest = versions.latest_per_doi(_t(spark, tables_dir, "flat_works"))
+    labelled = model.labelled_works(latest, _t(spark, tables_dir, "lexicon"))
+    fitted = model.train(labelled)
+    return model.model_scores(fitted, latest)
