@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from worksight import schemas
 from worksight.functions.dates import parse_iso_date
 from worksight.operators.normalize import flat_fields, harvested_items
+from worksight.session import ensure_rdd_checkpoint_dir
 from worksight.sources.dumps import dump_items, file_stem
 
 # CSV options that keep edge spaces, quotes and newlines intact on a round
@@ -189,16 +190,19 @@ INGESTED_COLUMNS = [f.name for f in schemas.INGESTED.fields]
 def _write_and_count(fresh: DataFrame, write) -> DataFrame:
     """Write ``fresh`` once and report its rows per harvest.
 
-    The rows are persisted so the count does not parse the responses again;
-    the report has one row per harvest of this run.
+    The rows are first checkpointed to the shared checkpoint folder: that
+    cuts their lineage from the folder being appended to (which a cache
+    would not survive, since writing a path invalidates plans reading it)
+    and lets the count reuse them instead of parsing the responses again.
+    Nothing is written when no request is new.  The report has one row per
+    harvest of this run.
     """
     spark = fresh.sparkSession
-    fresh = fresh.persist()
-    try:
+    ensure_rdd_checkpoint_dir(spark)
+    fresh = fresh.checkpoint(eager=True)
+    counts = fresh.groupBy("harvest_id").agg(F.count(F.lit(1)).alias("n_rows")).collect()
+    if counts:
         write(fresh)
-        counts = fresh.groupBy("harvest_id").agg(F.count(F.lit(1)).alias("n_rows")).collect()
-    finally:
-        fresh.unpersist()
     return spark.createDataFrame(counts, "harvest_id bigint, n_rows bigint")
 
 
