@@ -19,3 +19,4 @@ def bounded_broadcast(table: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     """
     n = table.limit(max_rows + 1).count()
     return F.broadcast(table) if n <= max_rows else table
+
