@@ -76,3 +76,29 @@ def held_out_accuracy(labelled: DataFrame, fraction: float = 0.2) -> float:
     predicted = model.transform(test_part)
     row = predicted.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()
     return float(row[0]) if row and row[0] is not None else float("nan")
+
+
+def model_sentiment_series(flat_works: DataFrame, model: PipelineModel, keyword: str, start, end,
+                           grain: str = "day") -> DataFrame:
+    """The keyword series with each matching row scored by the model instead of the lexicon.
+
+    Only rows that match the keyword inside the date range are scored; the
+    model is applied row by row on the executors.
+    """
+    from worksight.functions.dates import period_label
+    from worksight.functions.text import contains_phrase, token_line
+    from worksight.plans.sentiment import dated_in_range, resolve_series_request
+
+    req = resolve_series_request(keyword, start, end, grain)
+    rows = dated_in_range(flat_works, req.start, req.end)
+    matched = rows.where(contains_phrase(token_line(F.col("abstract")), list(req.tokens)))
+    scored = model.transform(
+        matched.select(period_label(F.col("day"), req.grain).alias("period"),
+                       tokenize(F.col("abstract")).alias("tokens"))
+    )
+    p_pos = vector_to_array(F.col("probability"))[1]
+    return (
+        scored.groupBy("period")
+        .agg(F.count(F.lit(1)).alias("n_docs"), F.avg(p_pos * 2 - 1).alias("sentiment"))
+        .orderBy("period")
+    )

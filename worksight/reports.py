@@ -469,3 +469,18 @@ def model_work_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled = model.labelled_works(latest, _t(spark, tables_dir, "lexicon"))
     fitted = model.train(labelled)
     return model.model_scores(fitted, latest)
+
+
+def model_flagship_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly 'robust' series (2015-2024) scored by the trained model instead of the lexicon."""
+    from worksight.plans import model
+
+    flat = _t(spark, tables_dir, "flat_works")
+    latest = versions.latest_per_doi(flat)
+    fitted = model.train(model.labelled_works(latest, _t(spark, tables_dir, "lexicon")))
+    return model.model_sentiment_series(flat, fitted, FLAGSHIP_KEYWORD, FLAGSHIP_START, FLAGSHIP_END, "month")
+
+
+def landing_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days between update day and landing, per route."""
+    return quality.landing_delay(_t(spark, tables_dir, "flat_works"))
