@@ -48,6 +48,23 @@ CASES = [
     (reports.corpus_preview, "operators/first_twenty_rows.sql"),
     (reports.updated_in_2022, "operators/updated_in_2022.sql"),
     (reports.updated_since_june_2026, "operators/updated_since_2026_06.sql"),
+    (reports.decoded_pages, "sources/response_envelopes.sql"),
+    (reports.harvested_items, "sources/response_items.sql"),
+    (reports.deduplicated_pages, "sources/first_response_per_request.sql"),
+    (reports.quarantined_pages, "sources/failed_responses.sql"),
+    (reports.snapshot_rules, "operators/snapshot_rules_per_record.sql"),
+    (reports.backfill_rules, "operators/backfill_rules_per_record.sql"),
+    (reports.daily_rules, "operators/daily_rules_per_record.sql"),
+    (reports.rule_disagreements, "operators/route_rule_differences.sql"),
+    (reports.backfill_rows, "plans/backfill_route_rows.sql"),
+    (reports.daily_rows, "plans/daily_route_rows.sql"),
+    (reports.harvest_counts, "operators/works_per_harvest.sql"),
+    (reports.landing_reconciliation, "operators/harvested_against_stored.sql"),
+    (reports.chain_order, "operators/cursor_chain_positions.sql"),
+    (reports.chain_check, "operators/cursor_chain_completeness.sql"),
+    (reports.resume_points, "operators/cursor_resume_points.sql"),
+    (reports.planned_offsets, "operators/planned_daily_offsets.sql"),
+    (reports.missing_offsets, "operators/unfetched_daily_offsets.sql"),
 ]
 
 
