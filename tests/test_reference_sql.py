@@ -65,6 +65,9 @@ CASES = [
     (reports.resume_points, "operators/cursor_resume_points.sql"),
     (reports.planned_offsets, "operators/planned_daily_offsets.sql"),
     (reports.missing_offsets, "operators/unfetched_daily_offsets.sql"),
+    (reports.quarantined_dump_files, "sources/unreadable_dump_files.sql"),
+    (reports.snapshot_items, "sources/dump_file_items.sql"),
+    (reports.snapshot_rows, "plans/snapshot_file_rows.sql"),
 ]
 
 
