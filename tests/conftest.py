@@ -13,8 +13,15 @@ from pyspark.sql import SparkSession
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
 
+REPO_ROOT = str(Path(__file__).resolve().parent.parent)
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers (data sources) import the package from the repository.
+    os.environ["PYTHONPATH"] = os.pathsep.join(
+        p for p in (REPO_ROOT, os.environ.get("PYTHONPATH", "")) if p
+    )
     session = (
         SparkSession.builder.master("local[8]")
         .appName("worksight-tests")
