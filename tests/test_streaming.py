@@ -79,7 +79,9 @@ def test_series_cloud_counts_and_upsert(spark, sf001, scratch):
     files = land(spark, table, "landed_at", f"{scratch}/flat", 6)
     lexicon = read_table(spark, sf001, "lexicon")
     stops = read_table(spark, sf001, "stop_words")
-    src = lambda: stream_of(spark, f"{scratch}/flat", schemas.FLAT_WORKS)
+
+    def src():
+        return stream_of(spark, f"{scratch}/flat", schemas.FLAT_WORKS)
 
     run_twice(spark, files, lambda: analytics.start_sentiment_series(
         src(), lexicon, "robust", "2015-01-01", "2024-12-31", f"{scratch}/series", f"{scratch}/ck1", every=None))
@@ -127,7 +129,9 @@ def test_ingest_and_quarantine_streams(spark, sf001, scratch):
         "fetched_at", F.lit("2031-01-01").cast("timestamp_ntz"))
     table = api.unionByName(again)
     files = land(spark, table, "fetched_at", f"{scratch}/pages", 6)
-    src = lambda: stream_of(spark, f"{scratch}/pages", schemas.API_PAGES)
+
+    def src():
+        return stream_of(spark, f"{scratch}/pages", schemas.API_PAGES)
 
     def start():
         qs = stream_ingest.start_ingest(src(), f"{scratch}/corpus", f"{scratch}/quarantine", f"{scratch}/ck")

@@ -1,4 +1,4 @@
-"""Joins against small reference tables (lexicon, stop words, phrases)."""
+"""Joins against small lookup tables (lexicon, stop words, phrases)."""
 
 from __future__ import annotations
 
