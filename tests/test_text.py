@@ -75,3 +75,25 @@ def test_token_line_phrase_contiguity(spark):
 )
 def test_keyword_tokens(keyword, tokens):
     assert keyword_tokens(keyword) == tokens
+
+
+def test_prefilter_never_rejects_a_match(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from worksight.functions.text import contains_phrase, may_contain_phrase, token_line
+
+    pieces = st.sampled_from(["Rob", "ust", "ROBUST", "robust", " ", ".", "<jats:italic>", "</jats:italic>",
+                              "İ", "análisis", "ANÁLISIS", "-", "\n", "x", "ust<jats:p>"])
+    texts = st.lists(st.lists(pieces, max_size=8).map("".join), min_size=20, max_size=40)
+
+    @settings(max_examples=5, deadline=None)
+    @given(texts)
+    def check(batch):
+        df = spark.createDataFrame([(t,) for t in batch], "t string")
+        for tokens in (["robust"], ["análisis"], ["robust", "x"]):
+            exact = contains_phrase(token_line(F.col("t")), tokens)
+            bad = df.where(exact & ~may_contain_phrase(F.col("t"), tokens)).count()
+            assert bad == 0
+
+    check()

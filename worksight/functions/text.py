@@ -98,3 +98,29 @@ def phrase_pattern(tokens: list[str]) -> str:
 def contains_phrase(line: Column, tokens: list[str]) -> Column:
     """True when ``tokens`` occur contiguously in a :func:`token_line`."""
     return F.instr(line, phrase_pattern(tokens)) > 0
+
+
+def may_contain_phrase(text: Column, tokens: list[str]) -> Column:
+    """A cheap necessary condition for :func:`mentions_phrase`.
+
+    Without a JATS tag, the token source is just the lower-cased text, so
+    every token of a matching phrase is a substring of it.  With a tag, a
+    removed tag may join two pieces of a word, so such rows always pass on
+    to the exact test.  Substring searches cost far less than the regular
+    expressions of :func:`token_line`.
+    """
+    lowered = F.lower(F.coalesce(text, F.lit("")))
+    each = [F.instr(lowered, t) > 0 for t in tokens]
+    all_tokens = each[0]
+    for cond in each[1:]:
+        all_tokens = all_tokens & cond
+    return (F.instr(F.coalesce(text, F.lit("")), "jats:") > 0) | all_tokens
+
+
+def mentions_phrase(text: Column, tokens: list[str]) -> Column:
+    """True when ``tokens`` occur contiguously among the tokens of ``text``.
+
+    The exact test runs only on rows that pass :func:`may_contain_phrase`
+    (``AND`` evaluates its right side only when the left side holds).
+    """
+    return may_contain_phrase(text, tokens) & contains_phrase(token_line(text), tokens)

@@ -86,12 +86,12 @@ def model_sentiment_series(flat_works: DataFrame, model: PipelineModel, keyword:
     model is applied row by row on the executors.
     """
     from worksight.functions.dates import period_label
-    from worksight.functions.text import contains_phrase, token_line
+    from worksight.functions.text import mentions_phrase
     from worksight.plans.sentiment import dated_in_range, resolve_series_request
 
     req = resolve_series_request(keyword, start, end, grain)
     rows = dated_in_range(flat_works, req.start, req.end)
-    matched = rows.where(contains_phrase(token_line(F.col("abstract")), list(req.tokens)))
+    matched = rows.where(mentions_phrase(F.col("abstract"), list(req.tokens)))
     scored = model.transform(
         matched.select(period_label(F.col("day"), req.grain).alias("period"),
                        tokenize(F.col("abstract")).alias("tokens"))

@@ -25,12 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worksight.functions.dates import GRAINS, parse_iso_date, period_label
-from worksight.functions.text import (
-    contains_phrase,
-    keyword_tokens,
-    token_line,
-    tokenize,
-)
+from worksight.functions.text import keyword_tokens, mentions_phrase, tokenize
 from worksight.operators.lookup import bounded_broadcast
 
 _ISO_DAY = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
@@ -134,7 +129,7 @@ def sentiment_series(
     req = resolve_series_request(keyword, start, end, grain)
     text = analysis_text(flat_works, text_columns)
     rows = dated_in_range(flat_works.withColumn("_text", text), req.start, req.end)
-    matched = rows.where(contains_phrase(token_line(F.col("_text")), list(req.tokens)))
+    matched = rows.where(mentions_phrase(F.col("_text"), list(req.tokens)))
     labelled = matched.select(period_label(F.col("day"), req.grain).alias("period"), "_text")
     return period_scores(labelled, F.col("_text"), ["period"], lexicon).orderBy("period")
 
@@ -164,7 +159,7 @@ def keyword_doc_counts(flat_works: DataFrame, keyword: str, start, end) -> DataF
     """Per month: dated rows, rows mentioning ``keyword`` and their share."""
     req = resolve_series_request(keyword, start, end, "month")
     rows = dated_in_range(flat_works, req.start, req.end)
-    hit = contains_phrase(token_line(F.col("abstract")), list(req.tokens))
+    hit = mentions_phrase(F.col("abstract"), list(req.tokens))
     return (
         rows.select(period_label(F.col("day"), "month").alias("period"), hit.alias("hit"))
         .groupBy("period")

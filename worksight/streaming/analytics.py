@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from worksight.functions.dates import period_label
-from worksight.functions.text import contains_phrase, token_line, tokenize
+from worksight.functions.text import mentions_phrase, tokenize
 from worksight.plans.sentiment import dated_in_range, resolve_series_request
 from worksight.plans.words import CLOUD_SIZE, top_words, words_of
 from worksight.streaming import runner, sinks
@@ -45,7 +45,7 @@ def series_aggregate(rows: DataFrame, lexicon: DataFrame, keyword: str, start, e
     """
     req = resolve_series_request(keyword, start, end, grain)
     dated = dated_in_range(rows, req.start, req.end)
-    matched = dated.where(contains_phrase(token_line(F.col("abstract")), list(req.tokens)))
+    matched = dated.where(mentions_phrase(F.col("abstract"), list(req.tokens)))
     exploded = matched.select(
         period_label(F.col("day"), req.grain).alias("period"),
         F.posexplode(tokenize(F.col("abstract"))).alias("pos", "word"),
