@@ -76,3 +76,31 @@ def test_answers_equal_one_series_per_request(spark, sf001):
                 expected.append((i, r.period, r.n_docs, r.sentiment))
     assert multiset(got) == multiset(expected)
     assert {r.request_id for r in got} == {10, 11}
+
+
+def test_series_on_partitioned_corpus_prunes_years(spark, sf001, scratch):
+    from worksight.plans import ingest
+
+    flat, lex = read_table(spark, sf001, "flat_works"), read_table(spark, sf001, "lexicon")
+    ingest.write_corpus(ingest.typed_corpus(flat), f"{scratch}/corpus")
+    corpus = spark.read.parquet(f"{scratch}/corpus")
+    series = sentiment.sentiment_series(corpus, lex, "robust", "2015-01-01", "2024-12-31")
+    plan = series._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(creation_year" in plan
+    assert series.collect() == sentiment.sentiment_series(flat, lex, "robust", "2015-01-01", "2024-12-31").collect()
+
+
+def test_landing_delay_matches_rows(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from worksight.operators.quality import landing_delay
+
+    flat = read_table(spark, sf001, "flat_works")
+    got = {r.route: r for r in landing_delay(flat).collect()}
+    pdf = flat.where(F.col("update_date").isNotNull()).select(
+        "route", F.datediff(F.to_date("landed_at"), "update_date").alias("d")).toPandas()
+    for route, grp in pdf.groupby("route"):
+        r = got[route]
+        assert (r.n_rows, r.min_days, r.max_days, r.n_over_30_days) == (
+            len(grp), grp.d.min(), grp.d.max(), int((grp.d > 30).sum()))
+        assert r.min_days <= r.median_days <= r.p95_days <= r.max_days

@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from worksight.functions.dates import GRAINS, parse_iso_date, period_label
 from worksight.functions.text import keyword_tokens, mentions_phrase, tokenize
@@ -86,12 +87,20 @@ def analysis_text(flat_works: DataFrame, text_columns: tuple[str, ...] = ("abstr
 
 
 def dated_in_range(flat_works: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Rows whose creation date is a real date inside ``[start, end]``.
+    """Rows whose creation date is a real date inside ``[start, end]``, with ``day``.
 
-    The string comparison is implied by the date test for well-formed
-    ``yyyy-MM-dd`` text; it is stated so that the Parquet reader can skip
-    row groups by their min/max statistics.
+    On stored rows (text dates) the range is also stated on the text, which
+    is implied by the date test for well-formed ``yyyy-MM-dd`` text, so the
+    Parquet reader can skip row groups by their min/max statistics.  On the
+    typed corpus (DATE column, partitioned by ``creation_year``) a year
+    predicate is added so that whole partitions are pruned.
     """
+    field = flat_works.schema["creation_date"].dataType
+    if isinstance(field, T.DateType):
+        cond = F.col("creation_date").between(F.lit(start), F.lit(end))
+        if "creation_year" in flat_works.columns:
+            cond = cond & F.col("creation_year").between(start.year, end.year)
+        return flat_works.where(cond).withColumn("day", F.col("creation_date"))
     day = parse_iso_date(F.col("creation_date"))
     return flat_works.where(
         F.col("creation_date").between(start.isoformat(), end.isoformat())
