@@ -19,8 +19,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worksight.functions.text import tokenize
-from worksight.plans.sentiment import work_scores
+from worksight.functions.dates import period_label
+from worksight.functions.text import mentions_phrase, tokenize
+from worksight.plans.sentiment import dated_in_range, resolve_series_request, work_scores
 
 NUM_FEATURES = 1 << 16
 SEED = 7
@@ -85,10 +86,6 @@ def model_sentiment_series(flat_works: DataFrame, model: PipelineModel, keyword:
     Only rows that match the keyword inside the date range are scored; the
     model is applied row by row on the executors.
     """
-    from worksight.functions.dates import period_label
-    from worksight.functions.text import mentions_phrase
-    from worksight.plans.sentiment import dated_in_range, resolve_series_request
-
     req = resolve_series_request(keyword, start, end, grain)
     rows = dated_in_range(flat_works, req.start, req.end)
     matched = rows.where(mentions_phrase(F.col("abstract"), list(req.tokens)))

@@ -10,12 +10,18 @@ views the dashboard shows; the underlying functions take any parameters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from worksight.functions.text import tokenize
 from worksight.operators import chains, filters, offsets, pagestats, quality, versions
 from worksight.operators.normalize import normalize, route_disagreements
-from worksight.plans import ingest, requests, sentiment, words
+from worksight.plans import approx, ingest, model, requests, sentiment, words
+from worksight.session import new_run_dir
 from worksight.sources import dumps, pages
-from worksight.sources.tables import read_table
+from worksight.sources.tables import read_table, stream_table
+from worksight.streaming import analytics, counts, failed, upsert
+from worksight.streaming import ingest as stream_ingest
+from worksight.streaming import requests as stream_requests
 
 # The most requested keyword and the dashboard's default range.
 FLAGSHIP_KEYWORD = "robust"
@@ -104,10 +110,6 @@ def latest_work_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_abstract_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token list of every work's latest abstract."""
-    from pyspark.sql import functions as F
-
-    from worksight.functions.text import tokenize
-
     latest = versions.latest_per_doi(_t(spark, tables_dir, "flat_works"))
     tokens = tokenize(F.col("abstract"))
     return latest.select("doi", tokens.alias("tokens"), F.size(tokens).alias("n_tokens"))
@@ -338,16 +340,11 @@ def landing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stream_dir(spark: SparkSession, name: str) -> str:
-    from worksight.session import new_run_dir
-
     return new_run_dir(spark, name)
 
 
 def streamed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corpus rows the continuous ingest derives from the landed responses."""
-    from worksight.sources.tables import stream_table
-    from worksight.streaming import ingest as stream_ingest
-
     base = _stream_dir(spark, "stream-ingest")
     queries = stream_ingest.start_ingest(
         stream_table(spark, tables_dir, "api_pages"), f"{base}/corpus", f"{base}/quarantine",
@@ -362,9 +359,6 @@ def streamed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streamed_flagship_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship series kept current over the stream of landed rows."""
-    from worksight.sources.tables import stream_table
-    from worksight.streaming import analytics
-
     base = _stream_dir(spark, "stream-series")
     q = analytics.start_sentiment_series(
         stream_table(spark, tables_dir, "flat_works"), _t(spark, tables_dir, "lexicon"),
@@ -377,9 +371,6 @@ def streamed_flagship_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streamed_word_cloud(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The word cloud kept current over the stream of landed rows."""
-    from worksight.sources.tables import stream_table
-    from worksight.streaming import analytics
-
     base = _stream_dir(spark, "stream-cloud")
     q = analytics.start_word_cloud(
         stream_table(spark, tables_dir, "flat_works"), _t(spark, tables_dir, "stop_words"),
@@ -391,9 +382,6 @@ def streamed_word_cloud(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streamed_file_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows added per landed file, over the stream of landed rows."""
-    from worksight.sources.tables import stream_table
-    from worksight.streaming import counts
-
     base = _stream_dir(spark, "stream-file-counts")
     q = counts.start_file_counts(
         stream_table(spark, tables_dir, "flat_works"), f"{base}/totals", f"{base}/checkpoint"
@@ -404,9 +392,6 @@ def streamed_file_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streamed_latest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest-version table maintained by merging the stream of landed rows."""
-    from worksight.sources.tables import stream_table
-    from worksight.streaming import upsert
-
     base = _stream_dir(spark, "stream-upsert")
     q = upsert.start_upsert(
         stream_table(spark, tables_dir, "flat_works"), f"{base}/table", f"{base}/checkpoint"
@@ -417,9 +402,6 @@ def streamed_latest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streamed_request_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answers to keyword requests as they arrive, over the stored corpus."""
-    from worksight.sources.tables import stream_table
-    from worksight.streaming import requests as stream_requests
-
     base = _stream_dir(spark, "stream-requests")
     q = stream_requests.start_answering(
         stream_table(spark, tables_dir, "sentiment_requests"), _t(spark, tables_dir, "flat_works"),
@@ -432,9 +414,6 @@ def streamed_request_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streamed_failed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failed or unreadable responses quarantined as they land."""
-    from worksight.sources.tables import stream_table
-    from worksight.streaming import failed
-
     base = _stream_dir(spark, "stream-failed")
     q = failed.start_quarantine(
         stream_table(spark, tables_dir, "api_pages"), f"{base}/failed", f"{base}/delivered",
@@ -449,22 +428,16 @@ def streamed_failed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approximate_word_cloud(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The word cloud from a bounded-memory frequent-items sketch."""
-    from worksight.plans import approx
-
     return approx.approx_top_words(_t(spark, tables_dir, "flat_works"), _t(spark, tables_dir, "stop_words"))
 
 
 def estimated_works_per_update_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct works harvested per update day."""
-    from worksight.plans import approx
-
     return approx.approx_distinct_dois(_t(spark, tables_dir, "flat_works"))
 
 
 def model_work_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every work's latest abstract scored by a model trained on lexicon-labelled works."""
-    from worksight.plans import model
-
     latest = versions.latest_per_doi(_t(spark, tables_dir, "flat_works"))
     labelled = model.labelled_works(latest, _t(spark, tables_dir, "lexicon"))
     fitted = model.train(labelled)
@@ -473,8 +446,6 @@ def model_work_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_flagship_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly 'robust' series (2015-2024) scored by the trained model instead of the lexicon."""
-    from worksight.plans import model
-
     flat = _t(spark, tables_dir, "flat_works")
     latest = versions.latest_per_doi(flat)
     fitted = model.train(model.labelled_works(latest, _t(spark, tables_dir, "lexicon")))
