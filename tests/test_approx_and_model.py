@@ -35,3 +35,16 @@ def test_model_held_out_accuracy(spark, sf001):
     latest = latest_per_doi(read_table(spark, sf001, "flat_works"))
     labelled = model.labelled_works(latest, read_table(spark, sf001, "lexicon"))
     assert model.held_out_accuracy(labelled) > 0.7
+
+
+def test_model_series_counts_the_same_matches(spark, sf001):
+    flat, lex = read_table(spark, sf001, "flat_works"), read_table(spark, sf001, "lexicon")
+    from worksight.plans import sentiment
+
+    fitted = model.train(model.labelled_works(latest_per_doi(flat), lex))
+    by_model = {r.period: r for r in model.model_sentiment_series(flat, fitted, "robust", "2015-01-01",
+                                                                   "2024-12-31", "month").collect()}
+    by_lexicon = {r.period: r.n_docs for r in sentiment.sentiment_series(
+        flat, lex, "robust", "2015-01-01", "2024-12-31", "month").collect()}
+    assert {p: r.n_docs for p, r in by_model.items()} == by_lexicon
+    assert all(-1.0 <= r.sentiment <= 1.0 for r in by_model.values())

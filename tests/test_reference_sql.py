@@ -68,6 +68,7 @@ CASES = [
     (reports.quarantined_dump_files, "sources/unreadable_dump_files.sql"),
     (reports.snapshot_items, "sources/dump_file_items.sql"),
     (reports.snapshot_rows, "plans/snapshot_file_rows.sql"),
+    (reports.robust_cooccurring_words, "plans/robust_cooccurring_words.sql"),
 ]
 
 

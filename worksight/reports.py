@@ -455,3 +455,10 @@ def model_flagship_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landing_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days between update day and landing, per route."""
     return quality.landing_delay(_t(spark, tables_dir, "flat_works"))
+
+
+def robust_cooccurring_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 words found in the most abstracts mentioning 'robust'."""
+    return words.keyword_cooccurrence(
+        _t(spark, tables_dir, "flat_works"), _t(spark, tables_dir, "stop_words"), FLAGSHIP_KEYWORD
+    )
