@@ -100,3 +100,22 @@ def test_mixed_landing_folder_and_corpus_table(spark, scratch):
     q.awaitTermination()
     assert spark.sql("SELECT count(*) FROM corpus_readback").first()[0] == 4
     assert schemas.FLAT_FIELDS[0] == "doi"
+
+
+def test_stream_and_batch_share_the_corpus_folder(spark, scratch):
+    from worksight.streaming import ingest as stream_ingest
+
+    corpus = f"{scratch}/corpus"
+    pages = pages_df(spark, harvest_pages())
+    ingest.append_backfill(pages.where("page_id <= 2"), corpus)
+    landing = f"{scratch}/landing"
+    pages.where("route = 'daily'").write.parquet(landing)
+    stream = spark.readStream.schema(schemas.API_PAGES).parquet(landing)
+    for q in stream_ingest.start_ingest(stream, corpus, f"{scratch}/quarantine", f"{scratch}/ck"):
+        q.awaitTermination()
+    stored = ingest.read_ingested(spark, corpus)
+    assert sorted(r.doi for r in stored.collect()) == ["10.5/a", "10.6/c", "10.6/d"]
+    again = {r.harvest_id: r.n_rows for r in ingest.append_backfill(pages, corpus).collect()}
+    assert again == {7: 1}
+    assert sorted(r.doi for r in ingest.read_ingested(spark, corpus).collect()) == [
+        "10.5/a", "10.5/b", "10.6/c", "10.6/d"]

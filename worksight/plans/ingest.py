@@ -123,12 +123,23 @@ def write_snapshot_outputs(rows: DataFrame, out_dir: str) -> None:
     )
 
 
+def read_ingested(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Route rows stored in ``corpus_dir``, batch appends and stream outputs alike.
+
+    The folder is read recursively (stream outputs sit in per-batch
+    sub-folders beside the batch files) with the stored-row schema.
+    """
+    return (
+        spark.read.schema(schemas.INGESTED)
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+        .parquet(corpus_dir)
+    )
+
+
 def _stored_requests(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
     try:
-        if fmt == "csv":
-            stored = read_route_csv(spark, path)
-        else:
-            stored = spark.read.schema(schemas.INGESTED).parquet(path)
+        stored = read_route_csv(spark, path) if fmt == "csv" else read_ingested(spark, path)
         stored.limit(1).count()
     except Exception as exc:  # the folder does not exist yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):

@@ -67,8 +67,5 @@ def start_ingest(pages: DataFrame, corpus_dir: str, quarantine_dir: str, checkpo
 
 
 def read_stream_rows(spark, corpus_dir: str) -> DataFrame:
-    """Corpus rows the stream has stored so far."""
-    return sinks.read_batches(spark, f"{corpus_dir.rstrip('/')}/{STREAM_SUBDIR}", STREAMED_ROWS)
-
-
-STREAMED_ROWS = schemas.INGESTED
+    """Corpus rows the stream has stored so far (without batch-written rows)."""
+    return sinks.read_batches(spark, f"{corpus_dir.rstrip('/')}/{STREAM_SUBDIR}", schemas.INGESTED)
