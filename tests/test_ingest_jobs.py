@@ -15,7 +15,8 @@ from worksight.plans import ingest
 def test_snapshot_outputs_replace_only_reconverted_files(spark, scratch):
     out = f"{scratch}/snapshot"
     rows = ingest.snapshot_rows(dump_df(spark))
-    ingest.write_snapshot_outputs(rows, out)
+    ingest.run_snapshot_ingest(dump_df(spark), out, f"{scratch}/q")
+    assert len(spark.read.parquet(f"{scratch}/q").collect()) == 4
     again = rows.where(F.col("source_file") == "works-1").withColumn("title", F.lit("changed"))
     ingest.write_snapshot_outputs(again, out)
     stored = spark.read.parquet(out)
@@ -39,6 +40,8 @@ def harvest_pages():
                                                       "2021-03-04T23:30:00-05:00")], total=21)),
         page(5, 8, "daily", offset=20, text=body([work("10.6/d")], total=21)),
         page(6, 8, "daily", offset=20, text=body([work("10.6/d")], total=21)),
+        page(7, 8, "daily", offset=40, text=body([work("10.6/e")], total=21)[:30]),
+        page(8, 7, "backfill", cursor="c2", text="<html>cut"),
     ]
 
 
@@ -47,8 +50,9 @@ def test_backfill_append_resumes_without_repeats(spark, scratch):
     pages = pages_df(spark, harvest_pages())
     first = {r.harvest_id: r.n_rows for r in ingest.append_backfill(pages.where("page_id <= 2"), corpus).collect()}
     assert first == {7: 1}
-    second = {r.harvest_id: r.n_rows for r in ingest.append_backfill(pages, corpus).collect()}
+    second = {r.harvest_id: r.n_rows for r in ingest.append_backfill(pages, corpus, f"{scratch}/q").collect()}
     assert second == {7: 1}
+    assert [r.page_id for r in spark.read.parquet(f"{scratch}/q").collect()] == [8]
     stored = spark.read.parquet(corpus)
     assert sorted(r.doi for r in stored.collect()) == ["10.5/a", "10.5/b"]
     a = stored.where("doi = '10.5/a'").first()
@@ -58,8 +62,9 @@ def test_backfill_append_resumes_without_repeats(spark, scratch):
 def test_daily_csv_round_trip(spark, scratch):
     out = f"{scratch}/daily"
     pages = pages_df(spark, harvest_pages())
-    added = {r.harvest_id: r.n_rows for r in ingest.append_daily(pages, out).collect()}
+    added = {r.harvest_id: r.n_rows for r in ingest.append_daily(pages, out, quarantine_dir=f"{scratch}/q").collect()}
     assert added == {8: 2}
+    assert [r.page_id for r in spark.read.parquet(f"{scratch}/q").collect()] == [7]
     assert {r.harvest_id: r.n_rows for r in ingest.append_daily(pages, out).collect()} == {}
     back = ingest.read_route_csv(spark, out)
     rows = {r.doi: r for r in back.collect()}

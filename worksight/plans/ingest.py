@@ -24,7 +24,8 @@ from worksight import schemas
 from worksight.functions.dates import parse_iso_date
 from worksight.operators.normalize import flat_fields, harvested_items
 from worksight.session import ensure_rdd_checkpoint_dir
-from worksight.sources.dumps import dump_items, file_stem
+from worksight.sources.dumps import dump_file_quarantine, dump_items, file_stem
+from worksight.sources.pages import parses_as_object
 
 # CSV options that keep edge spaces, quotes and newlines intact on a round
 # trip.  Spark's defaults trim edge white space on write and split rows at
@@ -137,6 +138,22 @@ def read_ingested(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def run_snapshot_ingest(dump_files: DataFrame, out_dir: str, quarantine_dir: str) -> None:
+    """Convert dump files: unreadable ones are listed with their path, the rest
+    written as one output per file (replacing earlier conversions of the same files).
+    """
+    dump_file_quarantine(dump_files).write.mode("append").parquet(quarantine_dir)
+    write_snapshot_outputs(snapshot_rows(dump_files), out_dir)
+
+
+def quarantine_unparseable(api_pages: DataFrame, route: str, quarantine_dir: str) -> None:
+    """Append the HTTP 200 responses of ``route`` whose body does not parse."""
+    bad = api_pages.where(
+        (F.col("route") == route) & (F.col("http_status") == 200) & ~parses_as_object(F.col("body"))
+    ).select("page_id", "harvest_id", "route", "request_cursor", "request_offset", "fetched_at")
+    bad.write.mode("append").parquet(quarantine_dir)
+
+
 def _stored_requests(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
     try:
         stored = read_route_csv(spark, path) if fmt == "csv" else read_ingested(spark, path)
@@ -156,13 +173,16 @@ def _new_requests_only(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
     return rows.join(stored, cond, "left_anti")
 
 
-def append_backfill(api_pages: DataFrame, corpus_dir: str) -> DataFrame:
+def append_backfill(api_pages: DataFrame, corpus_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Append backfill rows of requests not yet stored; returns rows added per harvest.
 
     The stored rows carry their request, so a rerun after a stop appends
-    only what is missing.
+    only what is missing.  With ``quarantine_dir``, HTTP 200 responses whose
+    body does not parse are set aside there.
     """
     spark = api_pages.sparkSession
+    if quarantine_dir:
+        quarantine_unparseable(api_pages, "backfill", quarantine_dir)
     rows = route_rows(api_pages, "backfill").select(*INGESTED_COLUMNS)
     fresh = _new_requests_only(rows, _stored_requests(spark, corpus_dir, "parquet"))
     return _write_and_count(fresh, lambda df: df.write.mode("append").parquet(corpus_dir))
@@ -176,13 +196,18 @@ def read_route_csv(spark: SparkSession, path: str) -> DataFrame:
     return reader.csv(path).fillna("", subset=schemas.FLAT_FIELDS)
 
 
-def append_daily(api_pages: DataFrame, out_dir: str, files: int = 1) -> DataFrame:
+def append_daily(api_pages: DataFrame, out_dir: str, files: int = 1,
+                 quarantine_dir: str | None = None) -> DataFrame:
     """Append daily rows of requests not yet stored as ``files`` headerless CSV files.
 
     Returns rows added per harvest.  Only the final write is narrowed to
-    ``files`` tasks; parsing and flattening stay parallel.
+    ``files`` tasks; parsing and flattening stay parallel.  With
+    ``quarantine_dir``, HTTP 200 responses whose body does not parse are set
+    aside there.
     """
     spark = api_pages.sparkSession
+    if quarantine_dir:
+        quarantine_unparseable(api_pages, "daily", quarantine_dir)
     rows = route_rows(api_pages, "daily").select(*INGESTED_COLUMNS)
     fresh = _new_requests_only(rows, _stored_requests(spark, out_dir, "csv"))
 
