@@ -177,13 +177,13 @@ def keyword_doc_counts(flat_works: DataFrame, keyword: str, start, end) -> DataF
     )
 
 
-def work_scores(works: DataFrame, lexicon: DataFrame, key: str = "doi") -> DataFrame:
-    """Lexicon score and number of lexicon hits of each work, keyed by ``key``.
+def work_scores(works: DataFrame, lexicon: DataFrame, key: str = "doi", column: str = "abstract") -> DataFrame:
+    """Lexicon score and number of lexicon hits of each work's ``column``, keyed by ``key``.
 
     ``works`` must hold one row per ``key`` (for example the latest version
     of each DOI).  Works without tokens score 0 with 0 hits.
     """
-    exploded = works.select(key, F.explode_outer(tokenize(F.col("abstract"))).alias("word"))
+    exploded = works.select(key, F.explode_outer(tokenize(F.col(column))).alias("word"))
     weights = bounded_broadcast(lexicon.select("word", "weight"))
     return (
         exploded.join(weights, "word", "left")
@@ -193,3 +193,22 @@ def work_scores(works: DataFrame, lexicon: DataFrame, key: str = "doi") -> DataF
             F.count("weight").alias("n_hits"),
         )
     )
+
+
+def title_sentiment_divergence(works: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Works whose title and abstract scores have opposite signs (one above, one below 0).
+
+    ``works`` holds one row per DOI.  Such works point at titles or
+    abstracts that were cleaned wrongly or mislabelled by the lexicon.
+    """
+    titles = work_scores(works, lexicon, column="title").select(
+        "doi", F.col("score").alias("title_score")
+    )
+    abstracts = work_scores(works, lexicon, column="abstract").select(
+        "doi", F.col("score").alias("abstract_score")
+    )
+    both = titles.join(abstracts, "doi")
+    opposite = ((F.col("title_score") > 0) & (F.col("abstract_score") < 0)) | (
+        (F.col("title_score") < 0) & (F.col("abstract_score") > 0)
+    )
+    return both.where(opposite)

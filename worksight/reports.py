@@ -462,3 +462,9 @@ def robust_cooccurring_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.keyword_cooccurrence(
         _t(spark, tables_dir, "flat_works"), _t(spark, tables_dir, "stop_words"), FLAGSHIP_KEYWORD
     )
+
+
+def latest_title_abstract_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest versions whose title and abstract lexicon scores have opposite signs."""
+    latest = versions.latest_per_doi(_t(spark, tables_dir, "flat_works"))
+    return sentiment.title_sentiment_divergence(latest, _t(spark, tables_dir, "lexicon"))
