@@ -118,12 +118,14 @@ def test_offset_plans_match_a_walk(spark):
             rows.append(page(pid, h, "daily", offset=off, text=body([work("d")], total=total)))
     pid += 1
     rows.append(page(pid, 8, "daily", offset=0, status=500, text=None))
-    got = {}
-    for r in offsets.offset_plan(pages_df(spark, rows)).collect():
-        got.setdefault(r.harvest_id, []).append(r.request_offset)
     expected = {h: plan_walk(resp) for h, resp in cases.items()}
     expected[8] = [0]
-    assert {h: sorted(v) for h, v in got.items()} == expected
+    # Tiny buckets make successors cross bucket boundaries too.
+    for bucket_pages in (offsets.BUCKET_PAGES, 1, 2):
+        got = {}
+        for r in offsets.offset_plan(pages_df(spark, rows), bucket_pages=bucket_pages).collect():
+            got.setdefault(r.harvest_id, []).append(r.request_offset)
+        assert {h: sorted(v) for h, v in got.items()} == expected, bucket_pages
     missing = {(r.harvest_id, r.request_offset, r.last_status)
                for r in offsets.offset_coverage(pages_df(spark, rows)).collect()}
     assert (8, 0, 500) in missing

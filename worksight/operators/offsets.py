@@ -8,9 +8,11 @@ known at offset 0 it stops there.
 The known totals form a step function over offsets.  Within the step that
 starts at offset ``o`` with total ``T`` the walk stops at the first
 multiple of 20 not below ``max(o, T - 20)``, unless the next step starts
-first.  A ``lead`` over each harvest's known responses finds every step's
-candidate stop; the earliest one ends the plan, which is then generated
-with ``sequence``.  No walk is simulated and no harvest is collected.
+first.  A two-level ``lead`` over each harvest's known responses (see
+:func:`next_known_offset`) finds where every step ends and so its candidate
+stop; the earliest one ends the plan, which is then generated with
+``sequence``.  No walk is simulated, no harvest is collected, and no window
+orders more than one bucket of offsets.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from pyspark.sql import functions as F
 from worksight.sources.pages import one_per_request, usable_pages
 
 PAGE_SIZE = 20
+# Offsets ordered together when finding each step's successor.
+BUCKET_PAGES = 4096
 
 
 def daily_responses(api_pages: DataFrame) -> DataFrame:
@@ -31,15 +35,42 @@ def daily_responses(api_pages: DataFrame) -> DataFrame:
     )
 
 
-def offset_plan(api_pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+def next_known_offset(known: DataFrame, page_size: int = PAGE_SIZE,
+                      bucket_pages: int = BUCKET_PAGES) -> DataFrame:
+    """Add ``next_o``: the next larger offset with a known total in the same harvest.
+
+    A two-level ``lead``: offsets are grouped into buckets of
+    ``bucket_pages`` pages, ordered within their bucket, and the last offset
+    of a bucket takes the smallest offset of the next non-empty bucket
+    (found by a ``lead`` over the few bucket minima).  No window holds more
+    than one bucket, however long a single walk is.
+    """
+    span = page_size * bucket_pages
+    staged = known.withColumn("bucket", F.floor(F.col("o") / F.lit(span)))
+    within = F.lead("o").over(Window.partitionBy("harvest_id", "bucket").orderBy("o"))
+    buckets = staged.groupBy("harvest_id", "bucket").agg(F.min("o").alias("first_o"))
+    following = buckets.withColumn(
+        "next_bucket_o", F.lead("first_o").over(Window.partitionBy("harvest_id").orderBy("bucket"))
+    ).select("harvest_id", "bucket", "next_bucket_o")
+    return (
+        staged.withColumn("next_in_bucket", within)
+        .join(following, ["harvest_id", "bucket"])
+        .withColumn("next_o", F.coalesce("next_in_bucket", "next_bucket_o"))
+        .drop("bucket", "next_in_bucket", "next_bucket_o")
+    )
+
+
+def offset_plan(api_pages: DataFrame, page_size: int = PAGE_SIZE,
+                bucket_pages: int = BUCKET_PAGES) -> DataFrame:
     """Every offset each daily harvest had to request."""
     harvests = api_pages.where(F.col("route") == "daily").select("harvest_id").distinct()
     known = daily_responses(api_pages).where(F.col("total_results").isNotNull()).select(
         "harvest_id", F.col("request_offset").cast("long").alias("o"), F.col("total_results").alias("t")
     )
-    nxt = F.lead("o").over(Window.partitionBy("harvest_id").orderBy("o"))
     lowest = F.ceil((F.col("t") - page_size) / page_size) * page_size
-    steps = known.withColumn("next_o", nxt).withColumn("stop", F.greatest(F.col("o"), lowest))
+    steps = next_known_offset(known, page_size, bucket_pages).withColumn(
+        "stop", F.greatest(F.col("o"), lowest)
+    )
     ends = F.col("next_o").isNull() | (F.col("stop") < F.col("next_o"))
     stops = steps.groupBy("harvest_id").agg(
         F.min(F.when(ends, F.col("stop"))).alias("stop"), F.min("o").alias("first_known")
