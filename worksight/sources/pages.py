@@ -13,7 +13,7 @@ explicit schema; unknown keys are skipped by the parser.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worksight import schemas
@@ -61,16 +61,21 @@ def usable_pages(pages: DataFrame) -> DataFrame:
     return with_envelope(pages.where(F.col("http_status") == 200)).where(F.col("parsed"))
 
 
-def one_per_request(pages: DataFrame, order: list[Column] | None = None) -> DataFrame:
-    """Keep the first response of each request (smallest ``page_id`` by default).
+def one_per_request(pages: DataFrame, order: list[str] | None = None) -> DataFrame:
+    """Keep the first response of each request by ``order`` (default: smallest ``page_id``).
 
-    NULL cursors and offsets group together, as the other key of the route
-    is always NULL.  The shuffle is on the request key, which spreads evenly:
-    a request has a handful of responses at most.
+    An aggregation, not a window: ``min_by`` combines a request's copies in
+    each task before the shuffle, so even a request landed a great many
+    times never gathers its copies in one task.  NULL cursors and offsets
+    group together, as the other key of the route is always NULL.
     """
-    order = order or [F.col("page_id").asc()]
-    w = Window.partitionBy(*REQUEST_KEYS).orderBy(*order)
-    return pages.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    order = order or ["page_id"]
+    rest = [c for c in pages.columns if c not in REQUEST_KEYS]
+    first = F.min_by(F.struct(*rest), F.struct(*order)).alias("_first")
+    kept = pages.groupBy(*REQUEST_KEYS).agg(first)
+    return kept.select(*REQUEST_KEYS, *[F.col("_first")[c].alias(c) for c in rest]).select(
+        *pages.columns
+    )
 
 
 def n_items(items: Column) -> Column:
@@ -118,12 +123,13 @@ def page_items(pages: DataFrame) -> DataFrame:
 def page_dedup(pages: DataFrame) -> DataFrame:
     """One HTTP 200 response per request (earliest fetch, then smallest id), with copy count."""
     ok = pages.where(F.col("http_status") == 200)
-    w = Window.partitionBy(*REQUEST_KEYS)
-    ranked = ok.withColumn("n_copies", F.count(F.lit(1)).over(w))
-    kept = one_per_request(ranked, [F.col("fetched_at").asc(), F.col("page_id").asc()])
+    kept = ok.groupBy(*REQUEST_KEYS).agg(
+        F.count(F.lit(1)).alias("n_copies"),
+        F.min_by(F.struct("page_id", "route", "fetched_at"), F.struct("fetched_at", "page_id")).alias("k"),
+    )
     return kept.select(
-        "page_id", "harvest_id", "route", "request_cursor", "request_offset", "fetched_at",
-        "n_copies",
+        F.col("k.page_id").alias("page_id"), "harvest_id", F.col("k.route").alias("route"),
+        "request_cursor", "request_offset", F.col("k.fetched_at").alias("fetched_at"), "n_copies",
     )
 
 
