@@ -18,9 +18,14 @@ def test_parse_pages_marks_unparseable(spark):
         page(6, 10, "backfill", cursor="c5", text="{}"),
         page(7, 10, "backfill", cursor="c6", status=503, text="oops"),
         page(8, 10, "backfill", cursor="c7", text='{"message": "not an object"}'),
+        page(9, 10, "backfill", cursor="c8", text='{"message": {}} trailing'),
+        page(11, 10, "backfill", cursor="c9", text='{"message": {}}{"message": {}}'),
+        page(12, 10, "backfill", cursor="c10", text='\n\t{"message": {"items": []}}\r\n'),
+        page(13, 10, "backfill", cursor="c11", text="\ufeff" + body([], None)),
     ]
     got = {r.page_id: r for r in pages.parse_pages(pages_df(spark, rows)).collect()}
-    assert set(got) == {1, 2, 3, 4, 5, 6, 8}
+    assert set(got) == {1, 2, 3, 4, 5, 6, 8, 9, 11, 12, 13}
+    assert [got[i].parsed for i in (9, 11, 12, 13)] == [False, False, True, False]
     assert (got[1].parsed, got[1].n_items, got[1].next_cursor, got[1].total_results) == (True, 1, "c1", 2)
     assert [got[i].parsed for i in (2, 3, 4, 5)] == [False] * 4
     assert got[2].n_items is None and got[2].next_cursor is None

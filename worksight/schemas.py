@@ -54,9 +54,10 @@ PAGE = T.StructType(
     ]
 )
 
-# Only the corrupt-record column: parsing against it checks JSON syntax of
-# the whole document without building any value.
-SYNTAX_ONLY = T.StructType([T.StructField("_corrupt_record", T.StringType())])
+# The syntax probe: a document wrapped in brackets must parse as an array of
+# exactly one object.  The parser skips every field it does not know, so no
+# value is built; text after the object makes the array malformed.
+SYNTAX_PROBE = T.ArrayType(T.StructType([T.StructField("_probe", T.StringType())]))
 
 # The five text fields every ingest route writes.
 FLAT_FIELDS = ["doi", "title", "authors", "abstract", "creation_date"]

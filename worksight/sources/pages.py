@@ -19,22 +19,18 @@ from pyspark.sql import functions as F
 from worksight import schemas
 
 REQUEST_KEYS = ["harvest_id", "request_cursor", "request_offset"]
-_CORRUPT = {"columnNameOfCorruptRecord": "_corrupt_record"}
 
 
 def parses_as_object(body: Column) -> Column:
-    """True when ``body`` is one syntactically valid JSON object; NULL is false.
+    """True when ``body`` is exactly one syntactically valid JSON object; NULL is false.
 
-    Parsing against a schema that holds only the corrupt-record column makes
-    the parser walk the whole document without building values, so a type
-    surprise inside a valid document does not count as a syntax error.
-    Arrays, scalars, HTML and truncated text all set the corrupt record.
+    The body is parsed wrapped in brackets as an array of objects whose
+    fields are all skipped: truncated text, HTML, a byte-order mark, a bare
+    array or scalar, and text after the object (a second object, trailing
+    junk) all fail, while white space around the object is allowed.
     """
-    probe = F.from_json(body, schemas.SYNTAX_ONLY, _CORRUPT)
-    return F.coalesce(
-        body.isNotNull() & probe.isNotNull() & probe["_corrupt_record"].isNull(),
-        F.lit(False),
-    )
+    probe = F.from_json(F.concat(F.lit("["), body, F.lit("]")), schemas.SYNTAX_PROBE)
+    return F.coalesce(F.size(probe) == 1, F.lit(False))
 
 
 def decode_envelope(body: Column) -> Column:
