@@ -59,3 +59,36 @@ def test_rules_match_python(spark, batch):
         assert row[1] == py_paragraphs(text), text
         assert row[2] == py_date_text(text), text
         assert row[3] == py_tokens(text), text
+
+
+def py_iso_date(s):
+    """The daily route's date rule in plain Python: ISO date-time, date as written."""
+    import datetime
+
+    head = s[:10]
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", head):
+        return ""
+    if len(s) > 10 and s[10] not in "T ":
+        return ""
+    try:
+        datetime.date.fromisoformat(head)
+        datetime.datetime.fromisoformat(s.replace("Z", "+00:00"))
+    except ValueError:
+        return ""
+    return head
+
+
+def test_iso_date_time_rule_matches_python(spark):
+    import itertools
+
+    from worksight.functions.dates import date_from_iso
+
+    dates = ["2021-03-04", "2021-02-30", "2020-02-29", "0001-01-01"]
+    times = ["", "05", "0506", "05:06", "05:06:07", "050607", "05:06:07.1", "05:06:07.123456",
+             "05:06:07.1234567", "05:06:07,5", "23:59:59", "24:00:00", "25:00", "05:60", "05:06:60", "5:06"]
+    zones = ["", "Z", "+05:30", "-05:00", "+0530", "+05", "+05:30:15", "+24:00", "+23:59", "z", " UTC"]
+    cases = sorted({d + sep + t + z for d, sep, t, z in itertools.product(dates, ["", "T", " "], times, zones)
+                    if sep or not (t or z)})
+    df = spark.createDataFrame([(c,) for c in cases], "s string")
+    got = {r.s: r.v for r in df.select("s", date_from_iso(F.col("s")).alias("v")).collect()}
+    assert [c for c in cases if got[c] != py_iso_date(c)] == []
