@@ -92,3 +92,28 @@ def test_iso_date_time_rule_matches_python(spark):
     df = spark.createDataFrame([(c,) for c in cases], "s string")
     got = {r.s: r.v for r in df.select("s", date_from_iso(F.col("s")).alias("v")).collect()}
     assert [c for c in cases if got[c] != py_iso_date(c)] == []
+
+
+def py_date_parts(parts):
+    """The backfill route's date rule in plain Python: first [y, m, d], a real date."""
+    import datetime
+
+    try:
+        y, m, d = parts[0][0], parts[0][1], parts[0][2]
+        datetime.date(y, m, d)
+    except (TypeError, ValueError, IndexError):
+        return ""
+    return f"{y:04d}-{m:02d}-{d:02d}"
+
+
+def test_date_parts_rule_matches_python(spark):
+    import itertools
+
+    from worksight.functions.dates import date_from_parts
+
+    years, months, days = [None, 0, 1, 999, 2020, 2021, 9999, 10000, -5], [None, 0, 1, 2, 12, 13], [None, 0, 1, 28, 29, 30, 31, 32]
+    cases = [[[y, m, d]] for y, m, d in itertools.product(years, months, days)]
+    cases += [[[2021, 3]], [[2021]], [[]], [], [[2021, 3, 4, 5]], [[2021, 3, 4], [1999, 1, 1]]]
+    df = spark.createDataFrame([(c,) for c in cases], "p array<array<int>>")
+    got = [r[0] for r in df.select(date_from_parts(F.col("p"))).collect()]
+    assert got == [py_date_parts(c) for c in cases]
