@@ -48,3 +48,13 @@ def test_model_series_counts_the_same_matches(spark, sf001):
         flat, lex, "robust", "2015-01-01", "2024-12-31", "month").collect()}
     assert {p: r.n_docs for p, r in by_model.items()} == by_lexicon
     assert all(-1.0 <= r.sentiment <= 1.0 for r in by_model.values())
+
+
+def test_model_round_trip(spark, sf001, scratch):
+    latest = latest_per_doi(read_table(spark, sf001, "flat_works"))
+    fitted = model.train(model.labelled_works(latest, read_table(spark, sf001, "lexicon")))
+    model.save(fitted, f"{scratch}/model")
+    again = model.load(f"{scratch}/model")
+    a = {r.doi: r.model_score for r in model.model_scores(fitted, latest).collect()}
+    b = {r.doi: r.model_score for r in model.model_scores(again, latest).collect()}
+    assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-12 for k in a)

@@ -99,3 +99,13 @@ def model_sentiment_series(flat_works: DataFrame, model: PipelineModel, keyword:
         .agg(F.count(F.lit(1)).alias("n_docs"), F.avg(p_pos * 2 - 1).alias("sentiment"))
         .orderBy("period")
     )
+
+
+def save(model: PipelineModel, path: str) -> None:
+    """Store a trained pipeline (replacing an earlier one at ``path``)."""
+    model.write().overwrite().save(path)
+
+
+def load(path: str) -> PipelineModel:
+    """A pipeline stored by :func:`save`."""
+    return PipelineModel.load(path)
