@@ -65,10 +65,10 @@ def test_items_and_rows(spark):
 def test_directory_reader_reads_only_top_level_json(spark, scratch):
     os.makedirs(f"{scratch}/nested")
     for name, content in [("a.json", GOOD), ("b.json.gz", gzip.compress(GOOD)), ("c.txt", b"x"),
-                          ("nested/d.json", GOOD)]:
+                          ("nested/d.json", GOOD), ("e f%20g.json", b'{"items": []}')]:
         with open(f"{scratch}/{name}", "wb") as fh:
             fh.write(content)
     df = dumps.read_dump_directory(spark, scratch)
-    names = [r.path.rsplit("/", 1)[-1] for r in df.select("path").collect()]
-    assert names == ["a.json"]
+    names = sorted(r.path.rsplit("/", 1)[-1] for r in df.select("path").collect())
+    assert names == ["a.json", "e f%20g.json"]
     assert len(ingest.snapshot_rows(df).collect()) == 2

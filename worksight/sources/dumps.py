@@ -28,7 +28,6 @@ def read_dump_directory(spark: SparkSession, path: str) -> DataFrame:
         .option("pathGlobFilter", "*" + JSON_SUFFIX)
         .option("recursiveFileLookup", "false")
         .load(path)
-        .withColumn("path", F.url_decode(F.col("path")))
     )
 
 
