@@ -264,7 +264,7 @@ def scan_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def write_corpus(corpus: DataFrame, out_dir: str) -> None:
-    """Write the typed corpus as Parquet partitioned by ``creation_year``.
+    """Write the typed corpus as Parquet partitioned by ``creation_year``, replacing it whole.
 
     ``rebalance`` asks adaptive execution for evenly sized files per year
     instead of one file per task and year.
@@ -272,6 +272,7 @@ def write_corpus(corpus: DataFrame, out_dir: str) -> None:
     (
         corpus.hint("rebalance", "creation_year")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("creation_year")
         .parquet(out_dir)
     )
