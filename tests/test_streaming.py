@@ -171,3 +171,18 @@ def test_request_stream_answers_each_request_once(spark, sf001, scratch):
     assert rows_equal(stream_requests.read_answers(spark, f"{scratch}/answers"), expected)
     rejected = spark.read.parquet(f"{scratch}/rejected")
     assert rejected.count() == requests.validate_requests(reqs).where("NOT valid").count()
+
+
+def test_word_cloud_stream_keeps_exact_top_words_across_restart(spark, sf001, scratch):
+    flat = read_table(spark, sf001, "flat_works")
+    stops = read_table(spark, sf001, "stop_words")
+    files = land(spark, flat, "landed_at", f"{scratch}/flat", 5)
+
+    def start():
+        return analytics.start_word_cloud(stream_of(spark, f"{scratch}/flat", schemas.FLAT_WORKS), stops,
+                                          f"{scratch}/cloud", f"{scratch}/ck", k=20, every=None)
+
+    run_twice(spark, files, start)
+    table = spark.read.schema(schemas.FLAT_WORKS).parquet(f"{scratch}/flat")
+    got = [tuple(r) for r in analytics.read_cloud(spark, f"{scratch}/cloud").collect()]
+    assert got == [tuple(r) for r in words.word_frequencies(table, stops, k=20).collect()]

@@ -1,10 +1,17 @@
 """The keyword sentiment series and the word cloud, kept current as rows land.
 
-Both are one streaming aggregation in complete mode: the state holds one row
-per period (series) or per word (cloud), and every trigger rewrites the whole
-result as a new version.  No watermark is set, because a row landing today
-can carry a creation date decades old and must still update its period.
-The dashboard's refresh intervals are the default triggers.
+Both are one streaming aggregation whose state holds one row per period
+(series) or per word (cloud).  No watermark is set, because a row landing
+today can carry a creation date decades old and must still update its
+period.  The dashboard's refresh intervals are the default triggers.
+
+* The series runs in complete mode: it has at most one row per day of its
+  range, and every trigger stores the whole series as a new version.
+* The cloud runs in update mode: a trigger sees only the words whose counts
+  changed.  Counts never fall, so a word whose count did not change cannot
+  overtake the words ranked above it; the new top k is therefore the top k
+  of the previous cloud and the changed words.  Each trigger costs the
+  changed words, not the whole vocabulary.
 """
 
 from __future__ import annotations
@@ -84,8 +91,13 @@ def word_counts_aggregate(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 
 def _store_cloud(out_dir: str, k: int):
-    def run(counts: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(top_words(counts, k).coalesce(1), out_dir, batch_id)
+    def run(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        previous = sinks.read_newest(spark, out_dir, CLOUD_SCHEMA, before=batch_id)
+        merged = previous.unionByName(changed.select("word", "freq")).groupBy("word").agg(
+            F.max("freq").alias("freq")
+        )
+        sinks.write_batch(top_words(merged, k).coalesce(1), out_dir, batch_id)
 
     return run
 
@@ -94,7 +106,7 @@ def start_word_cloud(rows: DataFrame, stop_words: DataFrame, out_dir: str, check
                      k: int = CLOUD_SIZE, every: str | None = CLOUD_REFRESH) -> StreamingQuery:
     """Keep the top-``k`` word cloud current; each trigger stores the whole cloud."""
     counts = word_counts_aggregate(rows, stop_words)
-    return runner.start(counts, _store_cloud(out_dir, k), checkpoint_dir, every, "complete")
+    return runner.start(counts, _store_cloud(out_dir, k), checkpoint_dir, every, "update")
 
 
 def read_series(spark, out_dir: str) -> DataFrame:

@@ -63,9 +63,9 @@ def batch_ids(spark: SparkSession, out_dir: str) -> list[int]:
     return sorted(ids)
 
 
-def read_newest(spark: SparkSession, out_dir: str, schema) -> DataFrame:
-    """The newest complete micro-batch output: the current whole result."""
-    ids = batch_ids(spark, out_dir)
+def read_newest(spark: SparkSession, out_dir: str, schema, before: int | None = None) -> DataFrame:
+    """The newest complete micro-batch output (older than batch ``before`` if given)."""
+    ids = [i for i in batch_ids(spark, out_dir) if before is None or i < before]
     if not ids:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(batch_path(out_dir, ids[-1]))
