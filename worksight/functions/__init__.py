@@ -12,6 +12,7 @@ from worksight.functions.display import bar_value, cloud_weight, polarity
 from worksight.functions.text import (
     jats_paragraphs,
     keyword_tokens,
+    mentions_phrase,
     strip_jats,
     token_line,
     tokenize,
@@ -30,6 +31,7 @@ __all__ = [
     "is_impossible_date",
     "jats_paragraphs",
     "keyword_tokens",
+    "mentions_phrase",
     "parse_iso_date",
     "period_label",
     "polarity",
