@@ -70,6 +70,7 @@ CASES = [
     (reports.snapshot_rows, "plans/snapshot_file_rows.sql"),
     (reports.robust_cooccurring_words, "plans/robust_cooccurring_words.sql"),
     (reports.latest_title_abstract_divergence, "plans/title_abstract_opposite_scores.sql"),
+    (reports.requests_to_refetch, "operators/requests_to_refetch.sql"),
 ]
 
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from worksight.operators.chains import backfill_resume_points
 from worksight.sources.pages import one_per_request, usable_pages
 
 PAGE_SIZE = 20
@@ -100,3 +101,20 @@ def offset_coverage(api_pages: DataFrame) -> DataFrame:
         .join(update, "harvest_id", "left")
         .select("harvest_id", "request_offset", "update_from", "last_status")
     )
+
+
+def refetch_plan(api_pages: DataFrame) -> DataFrame:
+    """Every request a harvester still owes, from both paging routes.
+
+    Unfinished cursor chains are resumed from their last cursor; daily walks
+    re-request the planned offsets that have no usable response.
+    """
+    cursors = backfill_resume_points(api_pages).select(
+        F.lit("backfill").alias("route"), "harvest_id", "update_from",
+        F.col("resume_cursor").alias("request_cursor"), F.lit(None).cast("int").alias("request_offset"),
+    )
+    pages = offset_coverage(api_pages).select(
+        F.lit("daily").alias("route"), "harvest_id", "update_from",
+        F.lit(None).cast("string").alias("request_cursor"), "request_offset",
+    )
+    return cursors.unionByName(pages)

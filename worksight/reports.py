@@ -335,6 +335,11 @@ def missing_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offsets.offset_coverage(_t(spark, tables_dir, "api_pages"))
 
 
+def requests_to_refetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cursors to resume and daily offsets to fetch again, per harvest."""
+    return offsets.refetch_plan(_t(spark, tables_dir, "api_pages"))
+
+
 def deduplicated_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One successful response per request."""
     return pages.page_dedup(_t(spark, tables_dir, "api_pages"))
