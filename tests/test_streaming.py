@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from oracle import multiset
@@ -71,7 +72,9 @@ def rows_equal(a, b):
     return multiset(a.collect()) == multiset(b.collect())
 
 
-def test_series_cloud_counts_and_upsert(spark, sf001, scratch):
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_series_cloud_counts_and_upsert(spark, data_root, tables, scratch):
+    sf001 = f"{data_root}/{tables}"
     flat = read_table(spark, sf001, "flat_works")
     # A late landing of old works: copies of early rows landed again with a later time.
     late = flat.orderBy("landed_at").limit(50).withColumn("landed_at", F.lit("2030-01-01").cast("timestamp_ntz"))
