@@ -2,12 +2,41 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worksight.llm import decontamination, quality_rules
+from worksight.llm import (
+    decontamination,
+    licenses,
+    line_duplicates,
+    mixing,
+    near_duplicates,
+    quality_network,
+    quality_rules,
+    sharding,
+    token_files,
+    url_rules,
+)
 from worksight.sources.tables import read_table
 
+# Shares of all tokens in a training mix.
+TARGET_SHARES = {"clean": 0.95, "low_quality": 0.05, "toxic": 0.0}
+
+SHARD_BYTES = 64 << 20
+
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+# Host names of advertising, gambling and spam.
+UNWANTED_NAMES = ["ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm"]
+
 
 def quality_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's rule measurements, failure bits and verdict."""
@@ -28,3 +57,77 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    found = near_duplicates.groups(read_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", "group_id")
+
+
+def tokenized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document's token ids lie in the token files, and their checksum."""
+    return token_digests(read_table(spark, sf_dir, "documents"))
+
+
+def token_digests(docs: DataFrame) -> DataFrame:
+    """``docs`` written as token files and read back."""
+    vocabulary = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
+    return token_files.read_digests(token_files.write_tokens(docs, vocabulary))
+
+
+def mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often every document should appear for the domains to reach their target shares."""
+    docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "low_quality").when(
+        F.col("quality") == 1, "clean")
+    names = list(TARGET_SHARES)
+    posteriors = mixing.domain_posteriors(
+        docs, labels.select(F.col("doc_id").alias("id"), domain.alias("domain")), names)
+    total = sum(mixing.expected_tokens(posteriors, len(names)))
+    rates = mixing.fit_rates(posteriors, [total * TARGET_SHARES[name] for name in names])
+    return rates.select(
+        F.col("id").alias("doc_id"), "n_tokens",
+        *(F.get("posterior", F.lit(k)).alias(f"p_{name}") for k, name in enumerate(names)), "rate")
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` mixed so that toxic text has no share and all other text keeps its amount."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("toxic") == 0, "other")
+    posteriors = mixing.domain_posteriors(
+        docs, labels.select(F.col("doc_id").alias("id"), domain.alias("domain")), ["other", "toxic"])
+    other, _ = mixing.expected_tokens(posteriors, 2)
+    return mixing.repeat_by_rate(docs, mixing.fit_rates(posteriors, [other, 0.0]))
+
+
+def judged_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each web page may be used, and the rule that says so."""
+    return url_rules.judge(read_table(spark, sf_dir, "pages"), URL_RULES, UNWANTED_NAMES)
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The shard that each document belongs to."""
+    return sharding.assign(read_table(spark, sf_dir, "documents"), SHARD_BYTES)
+
+
+def license_mentions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """License notices and license texts in every document."""
+    return licenses.mentions(read_table(spark, sf_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every document by a network that has not seen the held-out labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_table(spark, sf_dir, "documents")
+    labelled = read_table(spark, sf_dir, "labels").where(~held_out).select(
+        F.col("doc_id").alias("id"), F.col("quality").alias("label"))
+    scored = quality_network.scores(docs, quality_network.fit(docs, labelled))
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def duplicate_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The lines of every document that stood before in the corpus."""
+    found = line_duplicates.duplicates(read_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", "n_lines", F.size("duplicates").cast("long").alias("n_duplicates"),
+                        "duplicates")
