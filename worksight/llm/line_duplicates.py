@@ -152,7 +152,7 @@ def drop_lines(docs: DataFrame, found: DataFrame, id_col: str = "doc_id",
     """``docs`` with the duplicate lines of ``found`` taken out of their texts."""
     marked = found.select(F.col(id_col).alias("id_found"), "duplicates")
     kept = F.filter(F.split(docs[text_col], "\n"),
-                    lambda _, i: ~F.array_contains(F.coalesce("duplicates", F.array().cast("array<int>")), i))
-    joined = docs.join(marked, docs[id_col].eqNullSafe(F.col("id_found")), "left")
+                    lambda _, i: ~F.array_contains(F.coalesce(marked["duplicates"], F.array().cast("array<int>")), i))
+    joined = docs.join(marked, docs[id_col].eqNullSafe(marked["id_found"]), "left")
     return joined.select(*(F.array_join(kept, "\n").alias(c) if c == text_col else docs[c]
                            for c in docs.columns))

@@ -14,14 +14,15 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worksight.llm.expressions import stored, words
 
-FEATURES = 1 << 17
+# Stems that tell the domains of labelled documents apart best.
+FEATURES = 4_000
 # Words count by their first letters, so that unseen endings of a known word are known too.
 STEM = 5
 # Labelled rows that are learned from, chosen by a hash of their id.
@@ -34,10 +35,19 @@ TOLERANCE = 0.001
 MAX_STEPS = 50
 
 
-def _featured(rows: DataFrame) -> DataFrame:
-    """``tokens`` as presence of hashed words in ``features``."""
-    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES,
-                     binary=True).transform(rows)
+def _telling_stems(learning: DataFrame) -> list[str]:
+    """Stems whose presence depends most on the label, by the chi-squared statistic."""
+    sizes = learning.groupBy("label").agg(F.count(F.lit(1)).alias("of_label"))
+    total = learning.count()
+    seen = (learning.select("label", F.explode(F.array_distinct("tokens")).alias("stem"))
+            .groupBy("stem", "label").agg(F.count(F.lit(1)).alias("n")))
+    in_all = seen.groupBy("stem").agg(F.sum("n").alias("n_all")).where("n_all > 1")
+    expected = F.col("n_all") * F.col("of_label") / total
+    # Labels a stem never occurs with add what was expected of them.
+    chi = F.sum((F.col("n") - expected) ** 2 / expected - expected) + F.first("n_all")
+    ranked = (seen.join(in_all, "stem").join(F.broadcast(sizes), "label").groupBy("stem")
+              .agg(chi.alias("chi")).orderBy(F.desc("chi"), "stem").limit(FEATURES))
+    return [row["stem"] for row in ranked.collect()]
 
 
 def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
@@ -63,14 +73,18 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
                   for k in range(len(domains))]
         return stored(rows.select("id", "n_tokens", F.array(*map(F.lit, shares)).alias("posterior")),
                       "posteriors")
-    model = LogisticRegression(
-        family="multinomial", maxIter=30, regParam=0.0005, elasticNetParam=0.5).fit(
-        _featured(tokens(texts.join(F.broadcast(sample), "id"))).select("features", "label"))
+    learning = stored(tokens(texts.join(F.broadcast(sample), "id")), "labelled-documents")
+    stems = _telling_stems(learning)
+    if not stems:
+        stems = [""]
+    presence = CountVectorizerModel.from_vocabulary(stems, "tokens", "features", binary=True)
+    model = LogisticRegression(family="multinomial", maxIter=30, regParam=0.001).fit(
+        presence.transform(learning).select("features", "label"))
     # Domains after the last labelled one are unknown to the model.
     learned = vector_to_array("probability")
     posterior = F.transform(F.sequence(F.lit(0), F.lit(len(domains) - 1)),
                             lambda k: F.coalesce(F.get(learned, k), F.lit(0.0)))
-    return stored(model.transform(_featured(rows)).select(
+    return stored(model.transform(presence.transform(rows)).select(
         "id", "n_tokens", posterior.alias("posterior")), "posteriors")
 
 
@@ -119,9 +133,8 @@ def repeat_by_rate(docs: DataFrame, rates: DataFrame, id_col: str = "doc_id") ->
     without a rate stay once.
     """
     changed = stored(rates.where("id is not null and round(rate) != 1").groupBy("id").agg(
-        F.round(F.avg("rate")).cast("int").alias("times_drawn")), "changed-rates")
-    drawn = docs.join(changed.withColumnRenamed("id", "id_drawn"),
-                      docs[id_col] == F.col("id_drawn"), "left")
-    times = F.coalesce("times_drawn", F.lit(1))
-    return drawn.withColumn("each_draw", F.explode(F.array_repeat(F.lit(0), times))).select(
-        *(docs[c] for c in docs.columns))
+        F.round(F.avg("rate")).cast("int").alias("times")), "changed-rates")
+    times = F.coalesce(changed["times"], F.lit(1))
+    row = F.struct(*(docs[c] for c in docs.columns))
+    return docs.join(changed, docs[id_col] == changed["id"], "left").select(
+        F.explode(F.array_repeat(row, times)).alias("row")).select("row.*")
