@@ -66,14 +66,13 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
         F.transform(words(F.col("text")), lambda w: F.substring(w, 1, STEM)).alias("tokens"))
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     rows = tokens(texts).withColumn("n_tokens", F.size("tokens").cast("long"))
-    found = sample.select("label").distinct().count()
-    if found < 2:
-        only = sample.first()
+    learning = stored(tokens(texts.join(F.broadcast(sample), "id")), "labelled-documents")
+    if learning.select("label").distinct().count() < 2:
+        only = learning.first()
         shares = [float(k == only["label"]) if only else 1 / len(domains)
                   for k in range(len(domains))]
         return stored(rows.select("id", "n_tokens", F.array(*map(F.lit, shares)).alias("posterior")),
                       "posteriors")
-    learning = stored(tokens(texts.join(F.broadcast(sample), "id")), "labelled-documents")
     stems = _telling_stems(learning)
     if not stems:
         stems = [""]
