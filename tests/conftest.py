@@ -20,7 +20,7 @@ REPO_ROOT = str(Path(__file__).resolve().parent.parent)
 def spark():
     # Python workers (data sources) import the package from the repository.
     os.environ["PYTHONPATH"] = os.pathsep.join(
-        p for p in (REPO_ROOT, os.environ.get("PYTHONPATH", "")) if p
+        p for p in (REPO_ROOT, f"{REPO_ROOT}/tests", os.environ.get("PYTHONPATH", "")) if p
     )
     session = (
         SparkSession.builder.master("local[8]")

@@ -26,7 +26,7 @@ def replay_file(path, entries):
 
 def read(spark, **options):
     api.register(spark)
-    reader = spark.read.format("works_api").option("transport", "worksight.sources.api:replay_transport")
+    reader = spark.read.format("works_api").option("transport", "replay:replay_transport")
     reader = reader.option("backoff_seconds", "0")
     for k, v in options.items():
         reader = reader.option(k, v)
@@ -72,3 +72,32 @@ def test_failing_request_fails_the_job(spark, scratch):
                  replay_file=path, max_retries="2")
     with pytest.raises(Exception, match="failed after 2 attempts"):
         pages.collect()
+
+
+def test_each_run_lands_beside_earlier_ones(spark, scratch):
+    first = replay_file(f"{scratch}/1.jsonl", {"offset|2024-02-01|0": [[200, body([work("a")], total=1)]]})
+    second = replay_file(f"{scratch}/2.jsonl", {"offset|2024-02-01|0": [[200, body([work("b")], total=1)]]})
+    out = f"{scratch}/daily"
+    for run, path in ((1, first), (2, second), (2, second)):
+        ingest.append_daily(read(spark, mode="offset", since="2024-02-01", replay_file=path, run=run), out)
+    assert sorted(r.doi for r in ingest.read_route_csv(spark, out).collect()) == ["a", "b"]
+
+
+def test_offset_walk_follows_a_growing_total(spark, scratch):
+    totals = {0: 21, 20: 60, 40: 60}
+    entries = {f"offset|2024-02-01|{o}": [[200, body([work(f"d{o}")], total=t)]] for o, t in totals.items()}
+    path = replay_file(f"{scratch}/replay.jsonl", entries)
+    pages = read(spark, mode="offset", since="2024-02-01", replay_file=path)
+    assert sorted(r.request_offset for r in pages.collect()) == [0, 20, 40]
+
+
+@pytest.mark.parametrize("answer", [[404, "gone"], [403, None], [200, '{"message": {"items": ['], [200, "{}"]])
+def test_an_unusable_answer_is_retried_and_then_fails(spark, scratch, answer):
+    good = [200, body([work("x")], "c1")]
+    entries = {"cursor|2024-03-01|*": [answer, good], "cursor|2024-03-01|c1": [[200, body([], "c2")]],
+               "cursor|2024-03-02|*": [good], "cursor|2024-03-02|c1": [answer]}
+    path = replay_file(f"{scratch}/replay.jsonl", entries)
+    day = lambda d: read(spark, mode="cursor", **{"from": d, "until": d}, replay_file=path, max_retries="2")
+    assert [r.attempt for r in day("2024-03-01").collect()] == [1, 2, 1]
+    with pytest.raises(Exception, match="failed after 2 attempts"):
+        day("2024-03-02").collect()

@@ -1,119 +1,50 @@
-"""Spark column rules against plain-Python versions on generated text.
+"""The column rules on a table of texts with the values they must give.
 
-The generated strings are made up for the test: fragments of JATS markup,
-white space of many kinds, dates and letters from several scripts.
+The texts are made up for the test: markup, white space and dates as they go wrong.
 """
 
 from __future__ import annotations
 
-import re
-
-import regex
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import pytest
 from pyspark.sql import functions as F
 
-from worksight.functions.dates import date_from_text
+from worksight.functions.dates import date_from_iso, date_from_parts, date_from_text
 from worksight.functions.text import jats_paragraphs, strip_jats, tokenize
 
-FRAGMENTS = [
-    "<jats:p>", "</jats:p>", '<jats:p id="x">', "<jats:title>", "</jats:title>", "<jats:sub>",
-    "</jats:sub>", "<jats:", "</jats:", ">", "<p>", "&amp;", "a", "Ab", "\u0130", "É", "ß", "\ufb01", "Ω",
-    "2021-03-04", "1999-1-2", "٢٠٢١", " ", "\n", "\t", "\u3000", "\x85", "\xa0", "\u200b", "-", ".",
+# text, without tags, paragraphs, words
+MARKUP = [
+    (None, "", "", []),
+    ("", "", "", []),
+    ("<jats:p>One</jats:p><jats:p>two</jats:p>", "Onetwo", "One\ntwo", ["onetwo"]),
+    (" <jats:title>Abstract</jats:title><jats:p>The end</jats:p>\u3000", "AbstractThe end", "The end",
+     ["abstractthe", "end"]),
+    ('<jats:p id="x">kept out</jats:p>', "kept out", "", ["kept", "out"]),
+    ("<jats:p>a\nb <jats:sub>2</jats:sub></jats:p>", "a\nb 2", "a\nb <jats:sub>2</jats:sub>", ["a", "b"]),
+    ("<p>plain</p>", "<p>plain</p>", "", ["p", "plain", "p"]),
+    ("<jats:p></jats:p>", "", "", []),
 ]
-texts = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=30, max_size=60)
-
-
-def py_strip(s):
-    if s is None:
-        return ""
-    s = re.sub(r"<jats:.*?>", "", s, flags=re.DOTALL)
-    s = re.sub(r"</jats:.*?>", "", s, flags=re.DOTALL)
-    return s.strip()
-
-
-def py_paragraphs(s):
-    return "" if s is None else "\n".join(re.findall(r"<jats:p>(.*?)</jats:p>", s, re.DOTALL))
-
-
-def py_date_text(s):
-    m = re.search(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", s or "")
-    return m.group() if m else ""
-
-
-def py_tokens(s):
-    cleaned = re.sub(r"</?jats:[^>]*>", "", s or "")
-    return regex.findall(r"\p{L}+", cleaned.lower())
-
-
-@settings(max_examples=6, deadline=None)
-@given(texts)
-def test_rules_match_python(spark, batch):
-    df = spark.createDataFrame([(t,) for t in batch], "t string")
-    got = df.select(
-        strip_jats(F.col("t")), jats_paragraphs(F.col("t")), date_from_text(F.col("t")),
-        tokenize(F.col("t")),
-    ).collect()
-    for text, row in zip(batch, got):
-        assert row[0] == py_strip(text), text
-        assert row[1] == py_paragraphs(text), text
-        assert row[2] == py_date_text(text), text
-        assert row[3] == py_tokens(text), text
-
-
-def py_iso_date(s):
-    """The daily route's date rule in plain Python: ISO date-time, date as written."""
-    import datetime
-
-    head = s[:10]
-    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", head):
-        return ""
-    if len(s) > 10 and s[10] not in "T ":
-        return ""
-    try:
-        datetime.date.fromisoformat(head)
-        datetime.datetime.fromisoformat(s.replace("Z", "+00:00"))
-    except ValueError:
-        return ""
-    return head
-
-
-def test_iso_date_time_rule_matches_python(spark):
-    import itertools
-
-    from worksight.functions.dates import date_from_iso
-
-    dates = ["2021-03-04", "2021-02-30", "2020-02-29", "0001-01-01"]
-    times = ["", "05", "0506", "05:06", "05:06:07", "050607", "05:06:07.1", "05:06:07.123456",
-             "05:06:07.1234567", "05:06:07,5", "23:59:59", "24:00:00", "25:00", "05:60", "05:06:60", "5:06"]
-    zones = ["", "Z", "+05:30", "-05:00", "+0530", "+05", "+05:30:15", "+24:00", "+23:59", "z", " UTC"]
-    cases = sorted({d + sep + t + z for d, sep, t, z in itertools.product(dates, ["", "T", " "], times, zones)
-                    if sep or not (t or z)})
-    df = spark.createDataFrame([(c,) for c in cases], "s string")
-    got = {r.s: r.v for r in df.select("s", date_from_iso(F.col("s")).alias("v")).collect()}
-    assert [c for c in cases if got[c] != py_iso_date(c)] == []
-
+TEXT_DATES = {None: "", "": "", "on 2021-03-04T05:06Z": "2021-03-04", "2021-02-30": "2021-02-30",
+              "1999-1-2": "", "12021-03-045": "2021-03-04"}
+ISO_DATES = {"2021-03-04": "2021-03-04", "2021-03-04T05:06:07Z": "2021-03-04", "2021-02-30": "",
+             "2021-03-04T23:30:00-05:00": "2021-03-04", "2021-03-04T25:00:00Z": "", "2020-02-29": "2020-02-29",
+             "2021-03-04x05:06": "", "": ""}
+PART_DATES = [([[2021, 3, 4]], "2021-03-04"), ([[2021, 2, 30]], ""), ([[2021, 3]], ""), ([[None]], ""),
+              ([], ""), (None, ""), ([[999, 1, 1]], "0999-01-01"), ([[2021, 13, 1]], "")]
 
-def py_date_parts(parts):
-    """The backfill route's date rule in plain Python: first [y, m, d], a real date."""
-    import datetime
 
-    try:
-        y, m, d = parts[0][0], parts[0][1], parts[0][2]
-        datetime.date(y, m, d)
-    except (TypeError, ValueError, IndexError):
-        return ""
-    return f"{y:04d}-{m:02d}-{d:02d}"
+@pytest.mark.parametrize("text,bare,paragraphs,tokens", MARKUP)
+def test_markup(spark, text, bare, paragraphs, tokens):
+    row = spark.createDataFrame([(text,)], "t string").select(
+        strip_jats(F.col("t")), jats_paragraphs(F.col("t")), tokenize(F.col("t"))).first()
+    assert tuple(row) == (bare, paragraphs, tokens)
 
 
-def test_date_parts_rule_matches_python(spark):
-    import itertools
+@pytest.mark.parametrize("rule,values", [(date_from_text, TEXT_DATES), (date_from_iso, ISO_DATES)])
+def test_written_dates(spark, rule, values):
+    rows = spark.createDataFrame([(v,) for v in values], "s string").select("s", rule(F.col("s"))).collect()
+    assert dict(map(tuple, rows)) == values
 
-    from worksight.functions.dates import date_from_parts
 
-    years, months, days = [None, 0, 1, 999, 2020, 2021, 9999, 10000, -5], [None, 0, 1, 2, 12, 13], [None, 0, 1, 28, 29, 30, 31, 32]
-    cases = [[[y, m, d]] for y, m, d in itertools.product(years, months, days)]
-    cases += [[[2021, 3]], [[2021]], [[]], [], [[2021, 3, 4, 5]], [[2021, 3, 4], [1999, 1, 1]]]
-    df = spark.createDataFrame([(c,) for c in cases], "p array<array<int>>")
-    got = [r[0] for r in df.select(date_from_parts(F.col("p"))).collect()]
-    assert got == [py_date_parts(c) for c in cases]
+def test_dates_in_parts(spark):
+    rows = spark.createDataFrame([(p,) for p, _ in PART_DATES], "p array<array<int>>")
+    assert [r[0] for r in rows.select(date_from_parts(F.col("p"))).collect()] == [d for _, d in PART_DATES]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worksight.session import ensure_rdd_checkpoint_dir
-from worksight.sources.pages import n_items, one_per_request, usable_pages
+from worksight.sources.pages import counted_pages, one_per_request
 
 CHAIN_START = "*"
 # Enough rounds for a chain of 2**62 pages; a cycle ends earlier because
@@ -30,12 +30,12 @@ MAX_ROUNDS = 62
 def chain_nodes(api_pages: DataFrame) -> DataFrame:
     """One node per backfill request: cursor, page, items and next cursor."""
     backfill = api_pages.where(F.col("route") == "backfill")
-    pages = one_per_request(usable_pages(backfill))
+    pages = one_per_request(counted_pages(backfill))
     return pages.select(
         "harvest_id",
         F.col("request_cursor").alias("cursor"),
         "page_id",
-        n_items(F.col("items")).alias("n_items"),
+        "n_items",
         "next_cursor",
     )
 

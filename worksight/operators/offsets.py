@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from worksight.operators.chains import backfill_resume_points
-from worksight.sources.pages import one_per_request, usable_pages
+from worksight.sources.pages import counted_pages, one_per_request
 
 PAGE_SIZE = 20
 # Offsets ordered together when finding each step's successor.
@@ -31,7 +31,7 @@ BUCKET_PAGES = 4096
 def daily_responses(api_pages: DataFrame) -> DataFrame:
     """One usable response per daily request, on the offset lattice."""
     daily = api_pages.where(F.col("route") == "daily")
-    return one_per_request(usable_pages(daily)).where(
+    return one_per_request(counted_pages(daily)).where(
         (F.col("request_offset") >= 0) & (F.col("request_offset") % PAGE_SIZE == 0)
     )
 

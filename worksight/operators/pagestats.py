@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worksight.sources.pages import n_items, one_per_request, usable_pages
+from worksight.sources.pages import counted_pages, one_per_request
 
 
 def request_items(api_pages: DataFrame) -> DataFrame:
     """One usable response per request with its harvest, update day and item count."""
-    return one_per_request(usable_pages(api_pages)).select(
-        "harvest_id", "route", "update_from", n_items(F.col("items")).alias("n_items")
+    return one_per_request(counted_pages(api_pages)).select(
+        "harvest_id", "route", "update_from", "n_items"
     )
 
 

@@ -16,16 +16,20 @@ Two paging modes, as the two harvest routes page:
   ``0, page_size, ...`` are then split into partitions of ``pages_per_task``
   requests each.
 
+Every run has harvest ids and page ids of its own, so a second run of a day
+lands beside the first.  To go on with a stopped run, pass its number again in
+option ``run``: requests that were stored are then recognised.
+
 Every attempt is landed, failed ones included (with their status), so the
-quarantine and retry reports see them.  A request is retried on HTTP 429,
-5xx or a transport error, up to ``max_retries`` attempts; then the task
-fails rather than ending the harvest silently.  A cursor chain stops on an
-empty page or a missing cursor.
+quarantine and retry reports see them.  Whatever is not a readable page with
+status 200 is retried, up to ``max_retries`` attempts; then the task fails
+rather than ending the harvest silently.  A cursor chain stops on an empty page
+or a missing cursor.  An offset walk goes on as far as the newest page's total
+says, also if that grew since the walk was planned.
 
 The transport is pluggable: option ``transport`` names a function
 ``module:function`` taking ``(request, options)`` and returning
-``(http_status, body)``.  The default speaks HTTP to option ``endpoint``;
-:func:`replay_transport` serves captured responses from a JSON-lines file.
+``(http_status, body)``.  The default speaks HTTP to option ``endpoint``.
 """
 
 from __future__ import annotations
@@ -46,21 +50,19 @@ SCHEMA = (
     "request_cursor string, request_offset int, attempt int, fetched_at timestamp_ntz, "
     "http_status int, body string"
 )
-# Retried: rate limiting, server errors, and 599 for a transport error.
-RETRY_STATUSES = {429, 500, 502, 503, 504, 599}
-# Page ids are harvest-local sequence numbers below this stride.
-PAGE_STRIDE = 10_000_000
+# Status that stands for a transport error.
+NO_ANSWER = 599
+# A run's number is its start in seconds since this moment.
+FIRST_RUN = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+# Harvests (update days) per run, and landed responses per harvest.
+HARVEST_STRIDE = 10_000
+PAGE_STRIDE = 1_000_000
 
 
 def _day(text: str) -> dt.date:
     return dt.date.fromisoformat(text)
 
 
-def harvest_id_of(mode: str, day: dt.date) -> int:
-    """A stable harvest id per paging mode and update day."""
-    return int(day.strftime("%Y%m%d")) * 10 + (1 if mode == "offset" else 0)
-
-
 def _load_transport(options: dict):
     spec = options.get("transport", "worksight.sources.api:http_transport")
     module, _, func = spec.partition(":")
@@ -97,52 +99,28 @@ def http_transport(request: dict, options: dict) -> tuple[int, str | None]:
         return err.code, err.read().decode("utf-8", errors="replace") if err.fp else None
 
 
-def replay_key(request: dict) -> str:
-    """Key of a request in a replay file."""
+def request_key(request: dict) -> str:
+    """A request's mode, update day and place, for messages and captured responses."""
     where = request["cursor"] if request["mode"] == "cursor" else str(request["offset"])
     return f"{request['mode']}|{request['update_from']}|{where}"
 
 
-def replay_transport(request: dict, options: dict) -> tuple[int, str | None]:
-    """Serve captured responses from the JSON-lines file in option ``replay_file``.
-
-    Each line is ``{"key": ..., "responses": [[status, body], ...]}``; the
-    n-th attempt of a request gets the n-th response (the last one repeats).
-    Unknown requests get an empty page.
-    """
-    path = options["replay_file"]
-    cache = _REPLAY_CACHE.get(path)
-    if cache is None:
-        cache = {}
-        with open(path, encoding="utf-8") as fh:
-            for line in fh:
-                if line.strip():
-                    entry = json.loads(line)
-                    cache[entry["key"]] = entry["responses"]
-        _REPLAY_CACHE[path] = cache
-    responses = cache.get(replay_key(request))
-    if not responses:
-        return 200, json.dumps({"status": "ok", "message": {"items": [], "total-results": 0}})
-    status, body = responses[min(request["attempt"] - 1, len(responses) - 1)]
-    return status, body
-
-
-_REPLAY_CACHE: dict[str, dict] = {}
-
-
 class DayPartition(InputPartition):
     """One update day of cursor paging."""
 
-    def __init__(self, day: str):
+    def __init__(self, harvest: int, day: str):
         super().__init__(day)
+        self.harvest = harvest
         self.day = day
 
 
 class OffsetPartition(InputPartition):
-    """A run of offsets of one offset walk."""
+    """Neighbouring offsets of one offset walk; the ``last`` ones go on to the newest total."""
 
-    def __init__(self, since: str, offsets: list[int]):
+    def __init__(self, harvest: int, since: str, offsets: list[int], last: bool):
         super().__init__((since, offsets[0]))
+        self.harvest = harvest
+        self.last = last
         self.since = since
         self.offsets = offsets
 
@@ -162,12 +140,12 @@ class _Fetcher:
             try:
                 status, body = self.transport(request, self.options)
             except (OSError, urllib.error.URLError) as err:
-                status, body = 599, str(err)
+                status, body = NO_ANSWER, str(err)
             yield attempt, status, body, fetched
-            if status not in RETRY_STATUSES:
+            if usable(status, body):
                 return
             time.sleep(self.backoff * (2 ** (attempt - 1)))
-        raise RuntimeError(f"request failed after {self.max_retries} attempts: {replay_key(request)}")
+        raise RuntimeError(f"request failed after {self.max_retries} attempts: {request_key(request)}")
 
 
 def _message(body: str | None) -> dict:
@@ -179,6 +157,11 @@ def _message(body: str | None) -> dict:
     return message if isinstance(message, dict) else {}
 
 
+def usable(status: int, body: str | None) -> bool:
+    """Whether a response is a readable page of works."""
+    return status == 200 and isinstance(_message(body).get("items"), list)
+
+
 class WorksApiReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = dict(options)
@@ -188,29 +171,32 @@ class WorksApiReader(DataSourceReader):
         self.rows = int(self.options.get("page_size", "20"))
 
     def partitions(self):
+        now = int((dt.datetime.now(dt.timezone.utc) - FIRST_RUN).total_seconds())
+        harvest = int(self.options.get("run", now)) * HARVEST_STRIDE
         if self.mode == "cursor":
             start, end = _day(self.options["from"]), _day(self.options["until"])
             days = (end - start).days + 1
-            return [DayPartition((start + dt.timedelta(days=i)).isoformat()) for i in range(max(days, 0))]
+            return [DayPartition(harvest + i, (start + dt.timedelta(days=i)).isoformat())
+                    for i in range(max(days, 0))]
         since = _day(self.options["since"]).isoformat()
         first = {"mode": "offset", "update_from": since, "offset": 0, "rows": self.rows}
         total = 0
         for _, status, body, _ in _Fetcher(self.options).attempts(first):
-            if status == 200:
+            if usable(status, body):
                 total = int(_message(body).get("total-results") or 0)
         offsets = list(range(0, max(total, 1), self.rows)) or [0]
         per_task = int(self.options.get("pages_per_task", "50"))
-        return [OffsetPartition(since, offsets[i:i + per_task]) for i in range(0, len(offsets), per_task)]
+        return [OffsetPartition(harvest, since, offsets[i:i + per_task], i + per_task >= len(offsets))
+                for i in range(0, len(offsets), per_task)]
 
     def read(self, partition):
         fetcher = _Fetcher(self.options)
         if isinstance(partition, DayPartition):
-            yield from self._walk_cursor(fetcher, partition.day)
+            yield from self._walk_cursor(fetcher, partition.harvest, partition.day)
         else:
             yield from self._walk_offsets(fetcher, partition)
 
-    def _walk_cursor(self, fetcher: _Fetcher, day: str):
-        harvest = harvest_id_of("cursor", _day(day))
+    def _walk_cursor(self, fetcher: _Fetcher, harvest: int, day: str):
         cursor, seq = "*", 0
         while cursor is not None:
             request = {"mode": "cursor", "update_from": day, "update_until": day, "cursor": cursor,
@@ -220,22 +206,25 @@ class WorksApiReader(DataSourceReader):
                 seq += 1
                 yield (harvest * PAGE_STRIDE + seq, harvest, "backfill",
                        _day(day), _day(day), cursor, None, attempt, fetched, status, body)
-                if status == 200:
+                if usable(status, body):
                     message = _message(body)
                     items = message.get("items") or []
                     nxt = message.get("next-cursor") if items else None
             cursor = nxt
 
     def _walk_offsets(self, fetcher: _Fetcher, partition: OffsetPartition):
-        harvest = harvest_id_of("offset", _day(partition.since))
-        seq = partition.offsets[0] * 10
-        for offset in partition.offsets:
+        harvest, offset = partition.harvest, partition.offsets[0]
+        end = partition.offsets[-1] + self.rows
+        while offset < end:
             request = {"mode": "offset", "update_from": partition.since, "offset": offset,
                        "rows": self.rows}
+            first = offset // self.rows * fetcher.max_retries
             for attempt, status, body, fetched in fetcher.attempts(request):
-                seq += 1
-                yield (harvest * PAGE_STRIDE + seq, harvest, "daily",
+                yield (harvest * PAGE_STRIDE + first + attempt, harvest, "daily",
                        _day(partition.since), None, None, offset, attempt, fetched, status, body)
+                if partition.last and usable(status, body):
+                    end = max(end, int(_message(body).get("total-results") or 0))
+            offset += self.rows
 
 
 class WorksApiDataSource(DataSource):

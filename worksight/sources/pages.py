@@ -18,24 +18,25 @@ from pyspark.sql import functions as F
 
 from worksight import schemas
 
+STRICT = {"allowSingleQuotes": "false"}
 REQUEST_KEYS = ["harvest_id", "request_cursor", "request_offset"]
 
 
 def parses_as_object(body: Column) -> Column:
     """True when ``body`` is exactly one syntactically valid JSON object; NULL is false.
 
-    The body is parsed wrapped in brackets as an array of objects whose
-    fields are all skipped: truncated text, HTML, a byte-order mark, a bare
-    array or scalar, and text after the object (a second object, trailing
-    junk) all fail, while white space around the object is allowed.
+    The body is parsed as the first of two objects in an array, whose fields
+    are all skipped: truncated text, HTML, a byte-order mark, a bare array or
+    scalar, and text after the object (a second object, a closing bracket,
+    trailing junk) all fail, while white space around the object is allowed.
     """
-    probe = F.from_json(F.concat(F.lit("["), body, F.lit("]")), schemas.SYNTAX_PROBE)
-    return F.coalesce(F.size(probe) == 1, F.lit(False))
+    probe = F.from_json(F.concat(F.lit("["), body, F.lit(",{}]")), schemas.SYNTAX_PROBE, STRICT)
+    return F.coalesce(F.array_size(probe) == 2, F.lit(False))
 
 
 def decode_envelope(body: Column) -> Column:
     """The typed ``message`` of a response (items, next-cursor, total-results)."""
-    return F.from_json(body, schemas.PAGE)["message"]
+    return F.from_json(body, schemas.PAGE, STRICT)["message"]
 
 
 def with_envelope(pages: DataFrame) -> DataFrame:
@@ -53,8 +54,14 @@ def with_envelope(pages: DataFrame) -> DataFrame:
 
 
 def usable_pages(pages: DataFrame) -> DataFrame:
-    """HTTP 200 responses whose body parses, with their decoded envelope."""
-    return with_envelope(pages.where(F.col("http_status") == 200)).where(F.col("parsed"))
+    """HTTP 200 responses whose body parses, with their decoded envelope in its place."""
+    return with_envelope(pages.where(F.col("http_status") == 200)).where(F.col("parsed")).drop(
+        "parsed", "body")
+
+
+def counted_pages(pages: DataFrame) -> DataFrame:
+    """Usable responses with the number of their works in place of the works."""
+    return usable_pages(pages).withColumn("n_items", n_items(F.col("items"))).drop("items")
 
 
 def one_per_request(pages: DataFrame, order: list[str] | None = None) -> DataFrame:
@@ -76,7 +83,7 @@ def one_per_request(pages: DataFrame, order: list[str] | None = None) -> DataFra
 
 def n_items(items: Column) -> Column:
     """Number of works on a page; 0 when ``items`` is missing."""
-    return F.coalesce(F.size(items), F.lit(0)).cast("int")
+    return F.coalesce(F.array_size(items), F.lit(0)).cast("int")
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
