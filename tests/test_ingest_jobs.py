@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pagefixtures import body, page, pages_df, work
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from test_dumps import dump_df
 
 from worksight import schemas
 from worksight.plans import ingest
+from worksight.plans.sentiment import sentiment_series
+from worksight.streaming import ingest as stream_ingest
 
 
 def test_snapshot_outputs_replace_only_reconverted_files(spark, scratch):
@@ -76,40 +79,39 @@ def test_daily_csv_round_trip(spark, scratch):
     assert len(csv_files) == 1
 
 
-def test_mixed_landing_folder_and_corpus_table(spark, scratch):
+def test_all_routes_reach_the_sentiment_series(spark, scratch):
     landing = f"{scratch}/landing"
-    flat = spark.createDataFrame(
-        [(" a ", TRICKY, "", "", "2021-02-30"), ("b", None, "x", "y", "2020-01-02")],
-        "doi string, title string, authors string, abstract string, creation_date string",
-    )
-    flat.write.parquet(f"{landing}/part-a")
-    writer = flat.fillna("").coalesce(1).write
-    for k, v in ingest.CSV_WRITE_OPTIONS.items():
-        writer = writer.option(k, v)
-    writer.csv(f"{landing}/part-b")
-    both = ingest.scan_landed(spark, landing)
-    assert both.count() == 4
-    assert sorted(r.title or "" for r in both.collect()).count(TRICKY) == 2
-    typed = ingest.typed_corpus(
-        both.withColumn("route", F.lit("daily")).withColumn("update_date", F.lit(None).cast("date"))
-        .withColumn("source_file", F.lit("f")).withColumn("landed_at", F.lit(None).cast("timestamp_ntz"))
-    )
-    out = f"{scratch}/corpus"
-    ingest.write_corpus(typed, out)
-    batch = spark.read.parquet(out)
-    assert batch.where("creation_year IS NULL").count() == 2
-    assert {r.creation_year for r in batch.collect()} == {None, 2020}
-    stream = spark.readStream.schema(batch.schema).parquet(out)
-    q = stream.writeStream.format("memory").queryName("corpus_readback").trigger(availableNow=True) \
-        .option("checkpointLocation", f"{scratch}/ck").start()
-    q.awaitTermination()
-    assert spark.sql("SELECT count(*) FROM corpus_readback").first()[0] == 4
-    assert schemas.FLAT_FIELDS[0] == "doi"
+    dump = json.dumps({"items": [work("s", [TRICKY], "<jats:p>robust good</jats:p>", "2021-03-04T00:00:00Z")]})
+    dumps = spark.createDataFrame(
+        [("/in/works.json", dt.datetime(2021, 7, 1), len(dump), bytearray(dump, "utf-8"))], schemas.DUMP_FILES)
+    ingest.run_snapshot_ingest(dumps, f"{landing}/snapshot", f"{scratch}/q")
+    item = lambda doi, text: work(doi, ["t"], f"<jats:p>{text}</jats:p>", "2021-03-05T00:00:00Z", parts=[[2021, 3, 5]])
+    pages = pages_df(spark, [
+        page(1, 1, "backfill", cursor="*", text=body([item("b", "robust bad")], "c1")),
+        page(2, 2, "daily", offset=0, text=body([item("d", "robust good good")], total=1)),
+    ])
+    ingest.append_backfill(pages, f"{landing}/backfill")
+    ingest.append_daily(pages, f"{landing}/daily")
+    for run, text in ((3, "robust bad bad"), (4, "robust")):
+        pages_df(spark, [page(run, run, "daily", offset=0, text=body([item(f"stream-{run}", text)], total=1))]
+                 ).write.parquet(f"{scratch}/pages-{run}")
+        stream = spark.readStream.schema(schemas.API_PAGES).parquet(f"{scratch}/pages-{run}")
+        for q in stream_ingest.start_ingest(stream, f"{landing}/streamed", f"{scratch}/qs", f"{scratch}/ck-{run}"):
+            q.awaitTermination()
+
+    ingest.write_corpus(ingest.typed_corpus(ingest.scan_landed(spark, landing)), f"{scratch}/corpus")
+    corpus = spark.read.parquet(f"{scratch}/corpus")
+    assert sorted((r.doi, r.route) for r in corpus.collect()) == [
+        ("b", "backfill"), ("d", "daily"), ("s", "snapshot"), ("stream-3", "daily"), ("stream-4", "daily")]
+    assert corpus.where("doi = 's'").first().title == TRICKY
+    lexicon = spark.createDataFrame([("good", 2), ("bad", -1)], "word string, weight int")
+    series = sentiment_series(corpus, lexicon, "robust", "2021-03-01", "2021-03-31", "day")
+    # Scores: s 2; b -1, d 4, stream-3 -2, stream-4 0.
+    assert [(str(r.period), r.n_docs, r.sentiment) for r in series.collect()] == [
+        ("2021-03-04", 1, 2.0), ("2021-03-05", 4, 0.25)]
 
 
 def test_stream_and_batch_share_the_corpus_folder(spark, scratch):
-    from worksight.streaming import ingest as stream_ingest
-
     corpus = f"{scratch}/corpus"
     pages = pages_df(spark, harvest_pages())
     ingest.append_backfill(pages.where("page_id <= 2"), corpus)

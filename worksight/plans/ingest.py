@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from worksight import schemas
 from worksight.functions.dates import parse_iso_date
@@ -190,7 +189,7 @@ def append_backfill(api_pages: DataFrame, corpus_dir: str, quarantine_dir: str |
 
 def read_route_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read headerless CSV written by :func:`append_daily`, values unchanged."""
-    reader = spark.read.schema(schemas.INGESTED)
+    reader = spark.read.schema(schemas.INGESTED).option("pathGlobFilter", "*.csv")
     for k, v in CSV_READ_OPTIONS.items():
         reader = reader.option(k, v)
     return reader.csv(path).fillna("", subset=schemas.FLAT_FIELDS)
@@ -243,24 +242,25 @@ def _write_and_count(fresh: DataFrame, write) -> DataFrame:
 
 
 def scan_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Flat rows landed as Parquet and as headerless CSV in one folder tree.
+    """All rows that the ingest jobs and streams stored below one folder, as ``flat_works`` rows.
 
-    Two scans split by file suffix, then a union by name; CSV rows are read
-    with the flat schema, their last column being the creation date.
+    Snapshot, backfill and stream outputs are Parquet, the daily route's are
+    headerless CSV files with the same columns.  Snapshot rows come from no
+    request, so they have no route or update day of their own.
     """
-    flat = schemas.FLAT_WORKS
-    parquet = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet")
-        .parquet(landing_dir)
-    )
-    reader = spark.read.schema(
-        T.StructType([f for f in flat.fields if f.name in schemas.FLAT_FIELDS])
-    ).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
-    for k, v in CSV_READ_OPTIONS.items():
-        reader = reader.option(k, v)
-    csv = reader.csv(landing_dir).fillna("", subset=schemas.FLAT_FIELDS)
-    return parquet.unionByName(csv, allowMissingColumns=True)
+    def rows(reader, suffix: str, read: str) -> DataFrame:
+        reader = reader.schema(schemas.INGESTED).option("recursiveFileLookup", "true")
+        stored = getattr(reader.option("pathGlobFilter", f"*.{suffix}"), read)(landing_dir)
+        return stored.select(
+            *schemas.FLAT_FIELDS,
+            F.coalesce("route", F.lit("snapshot")).alias("route"),
+            "update_date",
+            F.col("_metadata.file_name").alias("source_file"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        )
+
+    csv = rows(spark.read.options(**CSV_READ_OPTIONS), "csv", "csv").fillna("", subset=schemas.FLAT_FIELDS)
+    return rows(spark.read, "parquet", "parquet").unionByName(csv)
 
 
 def write_corpus(corpus: DataFrame, out_dir: str) -> None:

@@ -58,10 +58,12 @@ def start_ingest(pages: DataFrame, corpus_dir: str, quarantine_dir: str, checkpo
     """Start the ingest and quarantine queries over a stream of landed responses."""
     out = f"{corpus_dir.rstrip('/')}/{STREAM_SUBDIR}"
     ingest = runner.start(
-        rows_of(usable_requests(pages)), sinks.append_per_batch(out), f"{checkpoint_dir}/ingest", every
+        rows_of(usable_requests(pages)), sinks.append_per_batch(out, f"{checkpoint_dir}/ingest"),
+        f"{checkpoint_dir}/ingest", every
     )
     quarantine = runner.start(
-        quarantined(pages), sinks.append_per_batch(quarantine_dir), f"{checkpoint_dir}/quarantine", every
+        quarantined(pages), sinks.append_per_batch(quarantine_dir, f"{checkpoint_dir}/quarantine"),
+        f"{checkpoint_dir}/quarantine", every
     )
     return [ingest, quarantine]
 

@@ -9,6 +9,7 @@ all batch folders, or for whole-result outputs only the newest one.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +27,20 @@ def write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(out_dir, batch_id))
 
 
-def append_per_batch(out_dir: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that stores each micro-batch with :func:`write_batch`."""
+def append_per_batch(out_dir: str, checkpoint: str | None = None) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that stores each micro-batch with :func:`write_batch`.
+
+    Batch numbers start anew with every checkpoint.  Where several streams may
+    store into one folder over time, pass the stream's ``checkpoint``: its
+    batches then lie below the id that Spark keeps there, beside those of others.
+    """
 
     def run(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, out_dir, batch_id)
+        folder = out_dir.rstrip("/")
+        if checkpoint:
+            kept = df.sparkSession.read.text(f"{checkpoint}/metadata").first()[0]
+            folder = f"{folder}/stream={json.loads(kept)['id']}"
+        write_batch(df, folder, batch_id)
 
     return run
 
