@@ -134,7 +134,9 @@ def duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         F.count(F.lit(1)).alias("n"), F.count(F.when(~F.col("longer"), 1)).alias("n_own")).where(
         "n > 1 and n_own > 0").select("half", "n")
     met = stored(halves.join(shared, "half"), "shared-halves")
-    texts = stored(lines.join(met.select("key").distinct(), "key", "left_semi").groupBy("key").agg(
+    # The keys grow with the corpus, so they are merged with the lines, not sent to every task.
+    wanted = met.select("key").distinct().hint("merge")
+    texts = stored(lines.join(wanted, "key", "left_semi").groupBy("key").agg(
         F.min("line").alias("line")), "met-lines")
     later = _paired(met.where(F.col("n") <= CROWD), texts).unionByName(
         _looked_up(met.where(F.col("n") > CROWD), texts)).distinct().withColumn("near", F.lit(True))
