@@ -110,7 +110,7 @@ def fit_rates(posteriors: DataFrame, targets: list[float]) -> DataFrame:
             *(s.alias(f"s{i}") for i, s in enumerate(sums))).first()
         total, *found = (x or 0.0 for x in row)
         gradient = np.array(found[:n]) - targets - NEAR_ONE * total * pull
-        if np.abs(gradient).max() <= TOLERANCE * total:
+        if not total or np.abs(gradient).max() <= TOLERANCE * total:
             break
         # Scaled by how the documents with a rate above zero answer a pull.
         answer = np.array(found[n:]).reshape(n, n) + NEAR_ONE * total * np.eye(n)
