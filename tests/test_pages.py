@@ -5,7 +5,7 @@ from __future__ import annotations
 from pagefixtures import body, page, pages_df, work
 
 from worksight.operators import chains, offsets, pagestats
-from worksight.sources import pages
+from worksight.sources import dumps, pages
 
 
 def test_parse_pages_marks_unparseable(spark):
@@ -136,3 +136,13 @@ def test_offset_plans_match_a_walk(spark):
     assert (8, 0, 500) in missing
     assert (4, 60, None) in missing
     assert (5, 0, None) in missing
+
+
+def test_an_odd_element_costs_only_itself(spark):
+    # Made up for the test: a number and a null among the works.
+    body = '{"message": {"items": [{"DOI": "a"}, 5, {"DOI": "b"}, null]}}'
+    rows = spark.createDataFrame([(1, 200, body)], "page_id long, http_status int, body string")
+    got = pages.page_items(rows).orderBy("item_index").collect()
+    assert [(r.item_index, r.doi) for r in got] == [(0, "a"), (1, None), (2, "b"), (3, None)]
+    dump = spark.createDataFrame([("x.json", bytearray(b'{"items": ["odd", {"DOI": "a"}]}'))], "path string, content binary")
+    assert [r.doi for r in dumps.scan_snapshot_items(dump).orderBy("item_index").collect()] == [None, "a"]

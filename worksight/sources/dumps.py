@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worksight import schemas
-from worksight.sources.pages import parses_as_object
+from worksight.sources.pages import each_item, parses_as_object
 
 JSON_SUFFIX = ".json"
 
@@ -46,7 +46,8 @@ def with_dump_status(dump_files: DataFrame) -> DataFrame:
     utf8 = F.is_valid_utf8(text)
     no_bom = ~text.startswith("\ufeff")
     syntax_ok = parses_as_object(text)
-    items = F.from_json(text, schemas.DUMP)["items"]
+    texts = F.from_json(text, "items array<string>")["items"]
+    items = F.coalesce(F.from_json(text, schemas.DUMP)["items"], each_item(texts))
     ok_so_far = F.coalesce(utf8 & no_bom & syntax_ok, F.lit(False))
     return (
         dump_files.withColumn("_items", F.when(ok_so_far, items))

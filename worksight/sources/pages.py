@@ -39,14 +39,24 @@ def decode_envelope(body: Column) -> Column:
     return F.from_json(body, schemas.PAGE, STRICT)["message"]
 
 
+def each_item(items: Column) -> Column:
+    """Works from an array of their JSON texts; an element that is no object has no fields.
+
+    Decoding a whole array at once gives NULL if any element is no object,
+    so this is the fallback that keeps the others.
+    """
+    return F.transform(items, lambda item: F.from_json(item, schemas.WORK, STRICT))
+
+
 def with_envelope(pages: DataFrame) -> DataFrame:
     """Add ``parsed`` and, for parsed bodies, ``items``, ``next_cursor`` and ``total_results``."""
     parsed = parses_as_object(F.col("body"))
     message = decode_envelope(F.col("body"))
+    texts = F.from_json("body", "message struct<items: array<string>>", STRICT)["message"]["items"]
     return (
         pages.withColumn("parsed", parsed)
         .withColumn("_m", F.when(F.col("parsed"), message))
-        .withColumn("items", F.col("_m")["items"])
+        .withColumn("items", F.when(F.col("parsed"), F.coalesce(F.col("_m")["items"], each_item(texts))))
         .withColumn("next_cursor", F.col("_m")["next-cursor"])
         .withColumn("total_results", F.col("_m")["total-results"])
         .drop("_m")
