@@ -106,23 +106,30 @@ def test_series_cloud_counts_and_upsert(spark, data_root, tables, scratch):
         F.min("route").alias("route"), F.count("*").alias("n_rows"), F.max("landed_at").alias("last_landed_at"))
     assert rows_equal(counts.read_file_counts(spark, f"{scratch}/counts"), expected_counts)
 
-    q = upsert.start_upsert(src(), f"{scratch}/table", f"{scratch}/ck4", buckets=8)
+    q = upsert.start_upsert(src(), f"{scratch}/table", f"{scratch}/ck4")
     q.awaitTermination()
     assert rows_equal(upsert.read_table(spark, f"{scratch}/table"), latest_per_doi(table))
 
 
-def test_upsert_replay_changes_nothing(spark, sf001, scratch):
-    flat = read_table(spark, sf001, "flat_works").limit(300)
-    table_dir = f"{scratch}/table"
-    upsert.merge_batch(flat, table_dir, f"{scratch}/staging", 0, buckets=4)
-    first = upsert.read_table(spark, table_dir).collect()
-    upsert.merge_batch(flat, table_dir, f"{scratch}/staging", 0, buckets=4)
+def test_upsert_survives_late_rows_new_checkpoints_and_compaction(spark, sf001, scratch):
+    read_table(spark, sf001, "flat_works").limit(300).write.parquet(f"{scratch}/landed")
+    flat = spark.read.schema(schemas.FLAT_WORKS).parquet(f"{scratch}/landed")
     # A late-landing older version: no update day and an early landing time.
     older = (flat.withColumn("update_date", F.lit(None).cast("date"))
              .withColumn("landed_at", F.lit("1990-01-01").cast("timestamp_ntz"))
              .withColumn("title", F.lit("old")))
-    upsert.merge_batch(older, table_dir, f"{scratch}/staging", 1, buckets=4)
-    assert multiset(upsert.read_table(spark, table_dir).collect()) == multiset(first)
+
+    def merge(rows, folder, table, checkpoint):
+        rows.write.mode("append").parquet(f"{scratch}/{folder}")
+        upsert.start_upsert(stream_of(spark, f"{scratch}/{folder}", schemas.FLAT_WORKS), f"{scratch}/{table}",
+                            f"{scratch}/{checkpoint}").awaitTermination()
+        return multiset(upsert.read_table(spark, f"{scratch}/{table}").collect())
+
+    expected = multiset(latest_per_doi(flat).collect())
+    assert merge(flat, "a", "table", "first") == expected
+    assert merge(older, "b", "table", "second") == expected
+    upsert.compact(spark, f"{scratch}/table", f"{scratch}/compacted")
+    assert merge(older, "a", "compacted", "first") == expected
 
 
 def test_ingest_and_quarantine_streams(spark, sf001, scratch):

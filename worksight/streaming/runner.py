@@ -28,12 +28,3 @@ def start(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoi
         writer = writer.queryName(name)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start()
-
-
-def run_until_caught_up(stream: DataFrame, process: Callable[[DataFrame, int], None],
-                        checkpoint: str, output_mode: str = "append") -> None:
-    """Process everything landed so far, then stop."""
-    query = start(stream, process, checkpoint, None, output_mode)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()

@@ -1,87 +1,47 @@
 """A table holding the latest version of every work, merged as rows land.
 
-The table is Parquet partitioned into ``bucket``s by a hash of the DOI.
-Each micro-batch:
-
-1. reduces its rows to the latest version per DOI;
-2. reads the stored rows of only the buckets it touches (partition pruning);
-3. keeps the latest version per DOI of both, with the same precedence as
-   :func:`worksight.operators.versions.latest_per_doi`;
-4. stages the merged buckets under the checkpoint folder, then replaces
-   just those buckets (dynamic partition overwrite).
-
-Picking the latest version is idempotent, so replaying a micro-batch
-changes nothing, and a late-landing older version never wins.  Rows with a
-NULL or empty DOI are not merged.
+Each micro-batch stores the latest versions of its own works in a folder of
+its own, and readers keep the latest version over all folders, with the
+precedence of :func:`worksight.operators.versions.latest_per_doi`.  A batch
+therefore costs what its own rows cost, however large the table is, and no
+stored row is ever rewritten: a replay replaces only its own folder, and a
+crash leaves everything else as it was.  A late-landing older version never
+wins.  Rows with a NULL or empty DOI are not merged.
+
+:func:`compact` drops the outdated versions when they have become many.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from worksight import schemas
 from worksight.operators.versions import latest_per_doi
-from worksight.schemas import FLAT_WORK_COLUMNS
-from worksight.streaming import runner
-
-DEFAULT_BUCKETS = 64
-STORED = T.StructType(schemas.FLAT_WORKS.fields + [T.StructField("bucket", T.IntegerType())])
-
-
-def bucket_of(doi, buckets: int):
-    """The bucket a DOI is stored in."""
-    return F.pmod(F.xxhash64(doi), F.lit(buckets)).cast("int")
+from worksight.streaming import runner, sinks
 
 
 def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The upsert table as it stands, without its bucket column."""
-    try:
-        stored = spark.read.schema(STORED).parquet(table_dir)
-        return stored.select(*FLAT_WORK_COLUMNS)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schemas.FLAT_WORKS)
-        raise
+    """The latest version of every work merged so far."""
+    stored = sinks.read_batches(spark, table_dir, schemas.FLAT_WORKS)
+    return latest_per_doi(stored.select(*schemas.FLAT_WORK_COLUMNS))
 
 
-def merge_batch(batch: DataFrame, table_dir: str, staging_dir: str, batch_id: int,
-                buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge one micro-batch of rows into the table."""
-    spark = batch.sparkSession
-    fresh = latest_per_doi(batch).withColumn("bucket", bucket_of(F.col("doi"), buckets)).persist()
-    try:
-        touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        stored = read_table(spark, table_dir)
-        stored = stored.withColumn("bucket", bucket_of(F.col("doi"), buckets)).where(
-            F.col("bucket").isin(touched)
-        )
-        merged = latest_per_doi(stored.drop("bucket").unionByName(fresh.drop("bucket"))).withColumn(
-            "bucket", bucket_of(F.col("doi"), buckets)
-        )
-        stage = f"{staging_dir.rstrip('/')}/batch_id={batch_id}"
-        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(stage)
-        (
-            spark.read.parquet(stage)
-            .repartition("bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(table_dir)
-        )
-    finally:
-        fresh.unpersist()
-
-
-def start_upsert(rows: DataFrame, table_dir: str, checkpoint_dir: str, every: str | None = None,
-                 buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+def start_upsert(rows: DataFrame, table_dir: str, checkpoint_dir: str,
+                 every: str | None = None) -> StreamingQuery:
     """Merge a stream of corpus rows into the latest-version table."""
+    store = sinks.append_per_batch(table_dir, checkpoint_dir)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, table_dir, f"{checkpoint_dir}/staging", batch_id, buckets)
+        store(latest_per_doi(batch), batch_id)
+
+    return runner.start(rows, run, checkpoint_dir, every)
+
+
+def compact(spark: SparkSession, table_dir: str, new_dir: str) -> None:
+    """Begin a table in ``new_dir`` with one version of each work in ``table_dir``.
 
-    return runner.start(rows, run, f"{checkpoint_dir}/query", every)
+    Run it while the stream is stopped, then start the stream on ``new_dir``
+    with the checkpoint it had.
+    """
+    sinks.write_batch(read_table(spark, table_dir), f"{new_dir.rstrip('/')}/stream=compacted", 0)
