@@ -42,8 +42,8 @@ def test_model_series_counts_the_same_matches(spark, sf001):
     from worksight.plans import sentiment
 
     fitted = model.train(model.labelled_works(latest_per_doi(flat), lex))
-    by_model = {r.period: r for r in model.model_sentiment_series(flat, fitted, "robust", "2015-01-01",
-                                                                   "2024-12-31", "month").collect()}
+    by_model = {r.period: r for r in sentiment.sentiment_series(
+        flat, None, "robust", "2015-01-01", "2024-12-31", "month", scorer=model.scorer(fitted)).collect()}
     by_lexicon = {r.period: r.n_docs for r in sentiment.sentiment_series(
         flat, lex, "robust", "2015-01-01", "2024-12-31", "month").collect()}
     assert {p: r.n_docs for p, r in by_model.items()} == by_lexicon

@@ -1,42 +1 @@
 """Column-to-column expressions shared by batch and streaming jobs."""
-
-from worksight.functions.dates import (
-    date_from_iso,
-    date_from_parts,
-    date_from_text,
-    is_impossible_date,
-    parse_iso_date,
-    period_label,
-)
-from worksight.functions.display import bar_value, cloud_weight, polarity
-from worksight.functions.text import (
-    jats_paragraphs,
-    keyword_tokens,
-    mentions_phrase,
-    strip_jats,
-    token_line,
-    tokenize,
-)
-from worksight.functions.works import author_list, author_name, first_title, work_doi
-
-__all__ = [
-    "author_list",
-    "author_name",
-    "bar_value",
-    "cloud_weight",
-    "date_from_iso",
-    "date_from_parts",
-    "date_from_text",
-    "first_title",
-    "is_impossible_date",
-    "jats_paragraphs",
-    "keyword_tokens",
-    "mentions_phrase",
-    "parse_iso_date",
-    "period_label",
-    "polarity",
-    "strip_jats",
-    "token_line",
-    "tokenize",
-    "work_doi",
-]

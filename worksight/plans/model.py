@@ -12,6 +12,8 @@ series can average it per period in place of the lexicon score.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF
@@ -19,9 +21,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worksight.functions.dates import period_label
-from worksight.functions.text import mentions_phrase, tokenize
-from worksight.plans.sentiment import dated_in_range, resolve_series_request, work_scores
+from worksight.functions.text import tokenize
+from worksight.plans.sentiment import work_scores
 
 NUM_FEATURES = 1 << 16
 SEED = 7
@@ -79,26 +80,13 @@ def held_out_accuracy(labelled: DataFrame, fraction: float = 0.2) -> float:
     return float(row[0]) if row and row[0] is not None else float("nan")
 
 
-def model_sentiment_series(flat_works: DataFrame, model: PipelineModel, keyword: str, start, end,
-                           grain: str = "day") -> DataFrame:
-    """The keyword series with each matching row scored by the model instead of the lexicon.
+def scorer(model: PipelineModel) -> Callable[[DataFrame], DataFrame]:
+    """A trained model as the ``scorer`` of a keyword series."""
+    def score(rows: DataFrame) -> DataFrame:
+        scored = model.transform(rows.withColumn("tokens", tokenize(F.col("text"))))
+        return scored.withColumn("score", vector_to_array(F.col("probability"))[1] * 2 - 1)
 
-    Only rows that match the keyword inside the date range are scored; the
-    model is applied row by row on the executors.
-    """
-    req = resolve_series_request(keyword, start, end, grain)
-    rows = dated_in_range(flat_works, req.start, req.end)
-    matched = rows.where(mentions_phrase(F.col("abstract"), list(req.tokens)))
-    scored = model.transform(
-        matched.select(period_label(F.col("day"), req.grain).alias("period"),
-                       tokenize(F.col("abstract")).alias("tokens"))
-    )
-    p_pos = vector_to_array(F.col("probability"))[1]
-    return (
-        scored.groupBy("period")
-        .agg(F.count(F.lit(1)).alias("n_docs"), F.avg(p_pos * 2 - 1).alias("sentiment"))
-        .orderBy("period")
-    )
+    return score
 
 
 def save(model: PipelineModel, path: str) -> None:

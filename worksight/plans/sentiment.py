@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +29,6 @@ from pyspark.sql import types as T
 from worksight.functions.dates import GRAINS, parse_iso_date, period_label
 from worksight.functions.display import bar_value, polarity
 from worksight.functions.text import keyword_tokens, mentions_phrase, tokenize
-from worksight.operators.lookup import bounded_broadcast
 
 _ISO_DAY = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
 
@@ -117,7 +117,7 @@ def period_scores(rows: DataFrame, text: Column, keys: list[str], lexicon: DataF
     has at least one token (it matched a keyword), so none is lost.
     """
     exploded = rows.select(*keys, F.posexplode(tokenize(text)).alias("pos", "word"))
-    weights = bounded_broadcast(lexicon.select("word", "weight"))
+    weights = lexicon.select("word", "weight")
     joined = exploded.join(weights, "word", "left")
     n_docs = F.count_if(F.col("pos") == 0)
     return joined.groupBy(*keys).agg(
@@ -128,20 +128,31 @@ def period_scores(rows: DataFrame, text: Column, keys: list[str], lexicon: DataF
 
 def sentiment_series(
     flat_works: DataFrame,
-    lexicon: DataFrame,
+    lexicon: DataFrame | None,
     keyword: str,
     start,
     end,
     grain: str = "day",
     text_columns: tuple[str, ...] = ("abstract",),
+    scorer: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Mean sentiment of works mentioning ``keyword``, per period, in period order."""
+    """Mean sentiment of works mentioning ``keyword``, per period, in period order.
+
+    A ``scorer`` takes the place of the lexicon: it is given rows with a
+    ``text`` and returns them with a ``score``.
+    """
     req = resolve_series_request(keyword, start, end, grain)
     text = analysis_text(flat_works, text_columns)
     rows = dated_in_range(flat_works.withColumn("_text", text), req.start, req.end)
     matched = rows.where(mentions_phrase(F.col("_text"), list(req.tokens)))
-    labelled = matched.select(period_label(F.col("day"), req.grain).alias("period"), "_text")
-    return period_scores(labelled, F.col("_text"), ["period"], lexicon).orderBy("period")
+    labelled = matched.select(period_label(F.col("day"), req.grain).alias("period"),
+                              F.col("_text").alias("text"))
+    if scorer is None:
+        series = period_scores(labelled, F.col("text"), ["period"], lexicon)
+    else:
+        series = scorer(labelled).groupBy("period").agg(
+            F.count(F.lit(1)).alias("n_docs"), F.avg("score").alias("sentiment"))
+    return series.orderBy("period")
 
 
 def with_chart_values(series: DataFrame) -> DataFrame:
@@ -184,7 +195,7 @@ def work_scores(works: DataFrame, lexicon: DataFrame, key: str = "doi", column:
     of each DOI).  Works without tokens score 0 with 0 hits.
     """
     exploded = works.select(key, F.explode_outer(tokenize(F.col(column))).alias("word"))
-    weights = bounded_broadcast(lexicon.select("word", "weight"))
+    weights = lexicon.select("word", "weight")
     return (
         exploded.join(weights, "word", "left")
         .groupBy(key)

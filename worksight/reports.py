@@ -472,4 +472,5 @@ def model_flagship_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     flat = _t(spark, tables_dir, "flat_works")
     latest = versions.latest_per_doi(flat)
     fitted = model.train(model.labelled_works(latest, _t(spark, tables_dir, "lexicon")))
-    return model.model_sentiment_series(flat, fitted, FLAGSHIP_KEYWORD, FLAGSHIP_START, FLAGSHIP_END, "month")
+    return sentiment.sentiment_series(flat, None, FLAGSHIP_KEYWORD, FLAGSHIP_START, FLAGSHIP_END, "month",
+                                      scorer=model.scorer(fitted))

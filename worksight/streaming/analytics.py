@@ -23,7 +23,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from worksight.functions.dates import period_label
 from worksight.functions.text import mentions_phrase, tokenize
-from worksight.operators.lookup import bounded_broadcast
 from worksight.plans.sentiment import dated_in_range, resolve_series_request
 from worksight.plans.words import CLOUD_SIZE, top_words, words_of
 from worksight.streaming import runner, sinks
@@ -58,7 +57,7 @@ def series_aggregate(rows: DataFrame, lexicon: DataFrame, keyword: str, start, e
         period_label(F.col("day"), req.grain).alias("period"),
         F.posexplode(tokenize(F.col("abstract"))).alias("pos", "word"),
     )
-    joined = exploded.join(bounded_broadcast(lexicon.select("word", "weight")), "word", "left")
+    joined = exploded.join(lexicon.select("word", "weight"), "word", "left")
     return joined.groupBy("period").agg(
         F.count_if(F.col("pos") == 0).alias("n_docs"),
         F.coalesce(F.sum("weight"), F.lit(0)).alias("total"),
