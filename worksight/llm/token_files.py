@@ -17,6 +17,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from worksight.llm.expressions import stored
 from worksight.session import new_run_dir
 
-# Pieces of text whose ids a task remembers, and the longest piece it remembers.
+# Pieces of text whose ids a Python worker remembers, and the longest piece it remembers.
 REMEMBERED = 500_000
 LONGEST_PIECE = 40
 
@@ -69,6 +70,12 @@ class Encoder:
         return b"".join([known[p] for p in pieces])
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(vocabulary: str) -> Encoder:
+    """The encoder that all tasks of a Python worker share, with the pieces it has met."""
+    return Encoder(vocabulary)
+
+
 def _writer(folder: str, vocabulary: str, end_id: int) -> Callable:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, total, docs, name = None, 0, 0, f"{folder}/{uuid.uuid4().hex}"
@@ -76,7 +83,7 @@ def _writer(folder: str, vocabulary: str, end_id: int) -> Callable:
             if not batch.num_rows:
                 continue
             if encoder is None:
-                encoder, first = Encoder(vocabulary), batch["id"].slice(0, 1)
+                encoder, first = worker_encoder(vocabulary), batch["id"].slice(0, 1)
                 end = np.array([end_id], encoder.dtype).tobytes()
                 files, path = fs.FileSystem.from_uri(name)
                 files.create_dir(os.path.dirname(path))
