@@ -135,6 +135,17 @@ def test_token_files_round_trip(odd, empty, spark):
     assert token_files.read_digests(token_files.write_tokens(empty, path.read_text())).count() == 0
 
 
+def test_remembered_pieces_encode_as_whole_texts():
+    encoder = token_files.Encoder(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text())
+    rng = np.random.default_rng(7)
+    parts = [" ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", "a", "word", "don't", "'s", "\u00e9", "\u00df",
+             "9", "12", "\u00b2", ",", "?!", "_", "\u4e2d", "\U0001F642", "\u0301", "\x00", "`", "[", "<|endoftext|>"]
+    for n in rng.integers(0, 10, 5_000):
+        text = "".join(rng.choice(parts, n))
+        whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == whole, repr(text)
+
+
 def test_shards_fit_their_limit(odd, empty):
     many = odd.withColumn("text", F.explode(F.array_repeat("text", 50)))
     found = sharding.assign(many, 30_000).collect()

@@ -14,6 +14,7 @@ have the end id alone.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -32,13 +33,21 @@ from worksight.session import new_run_dir
 REMEMBERED = 500_000
 LONGEST_PIECE = 40
 
+# A word of A-Z that no further letter follows, other characters up to white space (both with
+# the one space before them), or white space.  The separators \x1C-\x1F are no white space here.
+PIECE = re.compile(
+    r" ?[A-Za-z]++(?=[\x00-@\[-`{-\x7F]|\Z)| ?[\S\x1C-\x1F]+"
+    r"|[^\S\x1C-\x1F]+(?![\S\x1C-\x1F])|[^\S\x1C-\x1F]+")
+# Pieces that the vocabulary's rules for splitting words leave whole.
+PLAIN = re.compile(r" ?(?:[A-Za-z]+|[0-9]+)")
+
 
 class Encoder:
-    """Encodes whole texts, and looks up pieces between single spaces it has met before.
+    """Encodes whole texts, and looks up pieces it has met before.
 
-    A byte-level vocabulary never joins two words over a space: where a single
-    space stands between two other characters, the parts encode on their own.
-    Texts with other white space beside a space are encoded in one go.
+    A byte-level vocabulary never joins characters over the borders of ``PIECE``,
+    so pieces encode on their own.  Texts that spell out a token added to the
+    vocabulary, such as an end mark, are encoded in one go.
     """
 
     def __init__(self, vocabulary: str):
@@ -47,27 +56,30 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, self.dtype).tobytes() for x in found]
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+
+    def _new(self, piece: str) -> bytes:
+        if not PLAIN.fullmatch(piece):
+            return self._ids(piece).tobytes()
+        # Byte-level vocabularies spell printable ASCII as it is, and a space as this letter.
+        tokens = self.tokenizer.model.tokenize(piece.replace(" ", "\u0120"))
+        return np.array([t.id for t in tokens], self.dtype).tobytes()
 
     def encode(self, text: str) -> bytes:
-        pieces = text.split(" ")
-        # A piece that is empty or has white space at an end stood beside more of it.
-        if any(not p or p[0].isspace() or p[-1].isspace() for p in pieces):
-            return self._encode([text])[0]
-        known = self.known
-        pieces[1:] = [" " + p for p in pieces[1:]]
-        new = list({p for p in pieces if p not in known})
-        met = dict(zip(new, self._encode(new))) if new else {}
-        if met:
-            out = b"".join([known[p] if p in known else met[p] for p in pieces])
-            if len(known) < REMEMBERED:
-                known.update((p, ids) for p, ids in met.items() if len(p) <= LONGEST_PIECE)
-            return out
-        return b"".join([known[p] for p in pieces])
+        if any(token in text for token in self.added):
+            return self._ids(text).tobytes()
+        pieces = PIECE.findall(text)
+        found = list(map(self.known.get, pieces))
+        if None in found:
+            met = {p: self._new(p) for p in {p for p, ids in zip(pieces, found) if ids is None}}
+            found = [met[p] if ids is None else ids for p, ids in zip(pieces, found)]
+            if len(self.known) < REMEMBERED:
+                self.known.update((p, ids) for p, ids in met.items() if len(p) <= LONGEST_PIECE)
+        return b"".join(found)
 
 
 @lru_cache(maxsize=1)
