@@ -85,6 +85,22 @@ def test_near_duplicates_group_copies_and_edits(spark, empty):
     assert near_duplicates.groups(empty).count() == near_duplicates.keep_one(empty).count() == 0
 
 
+def test_one_text_of_each_group_stays_without_or_under_one_id(spark):
+    texts = [" ".join(prose(400 + i)) for i in range(6)]
+    rows = [(None, t) for t in texts[:3]] + [(1, t) for t in texts[3:]] + [(None, texts[0]), (None, texts[3])]
+    rows += [(None, None), (None, "")]
+    kept = near_duplicates.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept) == sorted(
+        [(0, t) for t in texts[:3]] + [(1, t) for t in texts[3:]] + [(0, "")])
+
+
+def test_rates_apply_to_texts_without_or_under_one_id(spark):
+    docs = spark.createDataFrame([(None, "drop"), (None, "keep"), (1, "drop"), (1, "keep")], "doc_id long, text string")
+    rates = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_key"),
+                        F.when(F.col("text") == "drop", 0.0).otherwise(1.0).alias("rate"))
+    assert [r["text"] for r in mixing.repeat_by_rate(docs, rates).collect()] == ["keep", "keep"]
+
+
 def test_alignment_needs_order_and_distinct_shingles():
     x = np.arange(100, dtype=np.uint64)
     assert near_duplicates.alignment(x, x) == 1
@@ -202,7 +218,7 @@ def test_mixing_reaches_targets(spark, odd, empty):
     # Rates near 1 count for a little too.
     assert abs(marked - total / 2) < 0.03 * total and min(r["rate"] for r in rates) >= 0
     same = mixing.domain_posteriors(odd, labels.limit(0), ["plain", "marked"])
-    assert ids(mixing.repeat_by_rate(odd, mixing.fit_rates(same, [1.0, 1.0]))) == [None]
+    assert ids(mixing.repeat_by_rate(odd, mixing.fit_rates(same, [1.0, 1.0]))) == []
     assert mixing.fit_rates(mixing.domain_posteriors(empty, labels, ["plain", "marked"]), [1.0, 1.0]).count() == 0
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worksight.llm import bloom
-from worksight.llm.expressions import bind, stored, windows, words
+from worksight.llm.expressions import bind, stored, text_key, windows, words
 
 SPAN = 13
 GRAM = 8
@@ -95,10 +95,6 @@ def _covered(hits: Column) -> Column:
         .alias("n")), lambda acc: acc["n"])
 
 
-def _text_key(text: Column) -> Column:
-    return F.xxhash64(F.coalesce(text, F.lit("")))
-
-
 def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """Per document ``n_words``, ``n_hit`` words, the ``items`` found, and ``contaminated``.
@@ -107,7 +103,7 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     """
     spans = stored(benchmark_spans(items), "benchmark-spans")
     found = docs.select(
-        docs[id_col].alias("id"), _text_key(docs[text_col]).alias("text_key"),
+        docs[id_col].alias("id"), text_key(docs[text_col]).alias("text_key"),
         bind(words(docs[text_col]), lambda w: F.struct(
             F.size(w).cast("long").alias("n_words"), _candidates(w, spans).alias("hits"))
         ).alias("found"))
@@ -137,5 +133,5 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     bad = stored(contamination(docs, items, id_col, text_col).where("contaminated")
                  .select(F.col(id_col).alias("bad_id"), F.col("text_key").alias("bad_text")),
                  "contaminated")
-    same = docs[id_col].eqNullSafe(bad["bad_id"]) & (_text_key(docs[text_col]) == bad["bad_text"])
+    same = docs[id_col].eqNullSafe(bad["bad_id"]) & (text_key(docs[text_col]) == bad["bad_text"])
     return docs.join(bad, same, "left_anti")

@@ -36,6 +36,11 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(ascii_lower(text), WORD_GAP), "")
 
 
+def text_key(text: Column) -> Column:
+    """Hash that tells apart different texts under one id; null counts as an empty text."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def windows(values: Column, length: int, combine: Callable[..., Column]) -> Column:
     """``combine`` of each ``length`` consecutive elements; no element if there are fewer."""
     each = F.transform(values, lambda first, i: combine(

@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from worksight.llm.expressions import stored, words
+from worksight.llm.expressions import stored, text_key, words
 
 # Stems that tell the domains of labelled documents apart best.
 FEATURES = 4_000
@@ -54,6 +54,7 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id``, ``n_tokens`` and the ``posterior`` of each of ``domains`` for every document.
 
+    ``text_key`` tells apart different texts under one id or without an id.
     ``labelled`` gives the domain of some documents (``id``, ``domain``).
     Without any label all domains are equally likely.
     """
@@ -62,16 +63,16 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
                     .select("id", known.cast("double").alias("label"))
                     .orderBy(F.xxhash64("id"), "id", "label").limit(MAX_LABELLED), "labels")
     tokens = lambda rows: rows.select(
-        "id", *(c for c in rows.columns if c == "label"),
+        "id", *(c for c in rows.columns if c in ("label", "text_key")),
         F.transform(words(F.col("text")), lambda w: F.substring(w, 1, STEM)).alias("tokens"))
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    rows = tokens(texts).withColumn("n_tokens", F.size("tokens").cast("long"))
+    rows = tokens(texts.withColumn("text_key", text_key(F.col("text")))).withColumn("n_tokens", F.size("tokens").cast("long"))
     learning = stored(tokens(texts.join(F.broadcast(sample), "id")), "labelled-documents")
     if learning.select("label").distinct().count() < 2:
         only = learning.first()
         shares = [float(k == only["label"]) if only else 1 / len(domains)
                   for k in range(len(domains))]
-        return stored(rows.select("id", "n_tokens", F.array(*map(F.lit, shares)).alias("posterior")),
+        return stored(rows.select("id", "text_key", "n_tokens", F.array(*map(F.lit, shares)).alias("posterior")),
                       "posteriors")
     stems = _telling_stems(learning)
     if not stems:
@@ -84,7 +85,7 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     posterior = F.transform(F.sequence(F.lit(0), F.lit(len(domains) - 1)),
                             lambda k: F.coalesce(F.get(learned, k), F.lit(0.0)))
     return stored(model.transform(presence.transform(rows)).select(
-        "id", "n_tokens", posterior.alias("posterior")), "posteriors")
+        "id", "text_key", "n_tokens", posterior.alias("posterior")), "posteriors")
 
 
 def _rate(pull: np.ndarray) -> Column:
@@ -125,15 +126,17 @@ def expected_tokens(posteriors: DataFrame, n_domains: int) -> list[float]:
     return [x or 0.0 for x in sums]
 
 
-def repeat_by_rate(docs: DataFrame, rates: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def repeat_by_rate(docs: DataFrame, rates: DataFrame, id_col: str = "doc_id",
+                   text_col: str = "text") -> DataFrame:
     """Each document as often as the whole number nearest its rate says.
 
-    ``rates`` has one ``id`` and ``rate`` per document; rows of ``docs``
-    without a rate stay once.
+    ``rates`` has an ``id``, ``text_key`` and ``rate`` per document; rows of
+    ``docs`` without a rate stay once.
     """
-    changed = stored(rates.where("id is not null and round(rate) != 1").groupBy("id").agg(
+    changed = stored(rates.where("round(rate) != 1").groupBy("id", "text_key").agg(
         F.round(F.avg("rate")).cast("int").alias("times")), "changed-rates")
     times = F.coalesce(changed["times"], F.lit(1))
     row = F.struct(*(docs[c] for c in docs.columns))
-    return docs.join(changed, docs[id_col] == changed["id"], "left").select(
+    same = docs[id_col].eqNullSafe(changed["id"]) & (text_key(docs[text_col]) == changed["text_key"])
+    return docs.join(changed, same, "left").select(
         F.explode(F.array_repeat(row, times)).alias("row")).select("row.*")

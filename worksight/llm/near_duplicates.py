@@ -169,7 +169,8 @@ def links(docs: DataFrame, sketched: DataFrame, id_col: str, text_col: str) -> D
 def groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, and the smallest id of its group.
 
-    ``text_id`` tells apart different texts under one id.
+    ``text_id`` tells apart different texts under one id, and ``root`` tells apart
+    groups without an id or with the same smallest id.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     sketched = stored(
@@ -181,20 +182,23 @@ def groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
         "id", "node", F.coalesce("root", "node").alias("root"))
     named = members.groupBy("root").agg(F.min("id").alias("group_id"))
     return members.join(named, "root").select(
-        F.col("id").alias(id_col), "group_id", F.col("node").alias("text_id"))
+        F.col("id").alias(id_col), "group_id", F.col("node").alias("text_id"), "root")
 
 
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group, all columns as they were."""
-    found = stored(groups(docs, id_col, text_col), "groups")
-    # Of a group's smallest id one text stays, should that id have several.
-    first = (found.where(F.col(id_col).eqNullSafe(F.col("group_id")))
-             .groupBy("group_id").agg(F.min("text_id").alias("text_id"), F.count("*").alias("n")))
-    kept = stored(first.select(F.col("group_id").alias("kept_id"), F.col("text_id").alias("kept_text"),
-                               "n"), "kept")
+    # A group keeps a row with its smallest id; texts without an id come last.
+    order = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("kept_id"),
+                     F.col("text_id").alias("kept_text"), "n")
+    kept = stored(groups(docs, id_col, text_col).groupBy("root", id_col, "text_id")
+                  .agg(F.count(F.lit(1)).alias("n")).groupBy("root").agg(F.min(order).alias("first"))
+                  .select("first.kept_id", "first.kept_text", "first.n"), "kept")
     same = docs[id_col].eqNullSafe(kept["kept_id"]) & (_text_id(docs[text_col]) == kept["kept_text"])
     once = docs.join(kept.where("n = 1"), same, "left_semi")
     repeated = kept.where("n > 1")
     if repeated.isEmpty():
         return once
-    return once.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates([id_col, text_col]))
+    rows = docs.join(repeated, same, "left_semi").select(
+        docs[id_col].alias("id"), _text_id(docs[text_col]).alias("node"),
+        F.struct(*(docs[c] for c in docs.columns)).alias("row"))
+    return once.unionByName(rows.groupBy("id", "node").agg(F.first("row").alias("row")).select("row.*"))
