@@ -173,6 +173,20 @@ def test_shards_fit_their_limit(odd, empty):
     assert sharding.assign(empty, 1000).count() == 0
 
 
+@pytest.mark.parametrize("limit", [2_000, 1 << 30])
+def test_shards_hold_all_rows_and_columns(odd, empty, scratch, limit):
+    many = odd.withColumn("text", F.explode(F.array_repeat("text", 20)))
+    written = sharding.write_shards(many, limit, f"{scratch}/shards")
+    assert written.columns == [*many.columns, "shard"]
+    assert sorted(map(repr, written.drop("shard").collect())) == sorted(map(repr, many.collect()))
+    folders = {p.name.removeprefix("shard=") for p in Path(scratch, "shards").glob("shard=*")}
+    assert folders == {r["shard"] for r in written.select("shard").distinct().collect()}
+    sizes = written.groupBy("shard").agg(
+        F.sum(sharding.row_bytes(written, many.columns)).alias("n_bytes"), F.count(F.lit(1)).alias("n"))
+    assert sizes.where((F.col("n_bytes") > limit) & (F.col("n") > 1)).count() == 0
+    assert sharding.write_shards(empty, limit).count() == 0
+
+
 def test_filter_cascade_is_exact(spark):
     universe = spark.range(20_000).select(F.col("id").cast("string").alias("key"))
     listed = universe.where("key % 7 = 0").unionByName(universe.limit(1).select(F.lit(None).cast("string").alias("key")))

@@ -106,8 +106,10 @@ def judged_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The shard that each document belongs to."""
-    return sharding.assign(read_table(spark, sf_dir, "documents"), SHARD_BYTES)
+    """The shard that each document was written to, and its bytes there."""
+    docs = read_table(spark, sf_dir, "documents")
+    written = sharding.write_shards(docs, SHARD_BYTES)
+    return written.select("doc_id", sharding.row_bytes(written, docs.columns).alias("n_bytes"), "shard")
 
 
 def license_mentions(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,13 +1,13 @@
-"""Shards of bounded size by extendible hashing.
+"""Shards of bounded size by extendible hashing, written as one folder each.
 
 A row's hash bits are its address.  The directory starts with one shard for
 all rows; only shards above the byte limit split, on the next bit, until each
-fits.  A shard's name is its hash prefix, so adding rows later splits full
-shards and leaves the others as they are.
+fits.  A shard's name is ``h`` and its hash prefix, so adding rows later splits
+full shards and leaves the others as they are.
 
+A row's bytes are those of all its columns, written as text; nulls count none.
 Equal rows cannot be split by hash; where their copies exceed the limit they
-fill numbered pages, and a single text above the limit has a page of its own.
-Null texts count no bytes.
+fill numbered pages, and a single row above the limit has a page of its own.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worksight.llm.expressions import stored
+from worksight.session import new_run_dir
 
 HASH_BITS = 60
 # Bits looked ahead per pass over the sizes.
@@ -26,20 +27,19 @@ def _prefix(address: Column, have: int, want: Column) -> Column:
     return F.call_function("shiftright", address, (F.lit(have) - want).cast("int"))
 
 
-def assign(docs: DataFrame, limit: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row its id, ``n_bytes`` and the name of its ``shard`` of at most ``limit`` bytes."""
-    text = docs[text_col]
-    sizes = stored(
-        docs.select(docs[id_col].alias("id"), F.shiftrightunsigned(F.xxhash64(docs[id_col], text), 64 - HASH_BITS)
-                    .alias("address"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"))
-        .groupBy("id", "address", "n_bytes").agg(F.count(F.lit(1)).alias("copies")), "sizes")
-    total = F.col("n_bytes") * F.col("copies")
-    copy = F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)).alias("copy")
-    per_page = F.greatest(F.floor(F.lit(limit) / F.col("n_bytes")), F.lit(1))
-    pages = sizes.where(total > limit).select("id", "n_bytes", "address", copy, per_page.alias("n")).select(
-        "id", "n_bytes", F.concat(F.lpad(F.bin("address"), HASH_BITS, "0"), F.lit("-"),
-                                  F.floor(F.col("copy") / F.col("n")).cast("string")).alias("shard"))
-    placed, rest, depth = [pages], sizes.where(total <= limit), 0
+def _bits(address: Column, length: Column) -> Column:
+    return F.concat(F.lit("h"), F.when(length > 0, F.lpad(F.bin(address), length, F.lit("0"))).otherwise(""))
+
+
+def row_bytes(docs: DataFrame, columns: list[str]) -> Column:
+    """Bytes of a row's ``columns`` as text."""
+    return sum((F.coalesce(F.octet_length(docs[c].cast("string")), F.lit(0)).cast("long") for c in columns),
+               F.lit(0).cast("long"))
+
+
+def _directory(rest: DataFrame, limit: int) -> list[tuple[int, DataFrame]]:
+    """Per pass, the bits it looked at and the ``depth`` of the shard of each ``cell`` of them."""
+    found, depth, total = [], 0, F.col("n_bytes") * F.col("copies")
     while not rest.isEmpty():
         last = min(depth + AHEAD, HASH_BITS)
         cell = _prefix(F.col("address"), HASH_BITS, F.lit(last)).alias("cell")
@@ -50,12 +50,56 @@ def assign(docs: DataFrame, limit: int, id_col: str = "doc_id", text_col: str =
             (F.col("all") <= limit) | (F.lit(last) == HASH_BITS))
         directory = stored(levels.join(fits, ["depth", "prefix"]).groupBy("cell").agg(
             F.min("depth").alias("depth")), "directory")
-        found = rest.withColumn("cell", cell).join(directory, "cell", "left")
-        name = F.lpad(F.bin(_prefix(F.col("address"), HASH_BITS, F.col("depth"))), F.col("depth"), F.lit("0"))
-        placed.append(found.where("depth is not null").select("id", "n_bytes", copy, name.alias("shard"))
-                      .drop("copy"))
-        rest, depth = stored(found.where("depth is null").select(*sizes.columns), "rest"), last
-    out = placed[0]
-    for part in placed[1:]:
-        out = out.unionByName(part)
-    return out.withColumnRenamed("id", id_col)
+        found.append((last, directory))
+        rest = stored(rest.withColumn("cell", cell).join(directory, "cell", "left_anti").drop("cell"), "rest")
+        depth = last
+    return found
+
+
+def assign(docs: DataFrame, limit: int) -> DataFrame:
+    """Each ``row`` of ``docs``, its ``n_bytes`` and the name of its ``shard`` of at most ``limit`` bytes."""
+    values = [docs[c].cast("string") for c in docs.columns]
+    hashed = F.xxhash64(*values, *(v.isNull() for v in values))
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"),
+                       row_bytes(docs, docs.columns).alias("n_bytes"),
+                       F.shiftrightunsigned(hashed, 64 - HASH_BITS).alias("address"))
+    sizes = stored(rows.groupBy("address").agg(
+        F.max("n_bytes").alias("n_bytes"), F.count(F.lit(1)).alias("copies")), "sizes")
+    total = F.col("n_bytes") * F.col("copies")
+    large = stored(sizes.where(total > limit).select("address"), "large")
+    placed, depth = rows.join(large, "address", "left_anti"), F.lit(None).cast("int")
+    for last, directory in _directory(sizes.where(total <= limit), limit):
+        own = directory.select(F.col("cell").alias(f"cell_{last}"), F.col("depth").alias(f"depth_{last}"))
+        placed = placed.join(own, _prefix(F.col("address"), HASH_BITS, F.lit(last)) == F.col(f"cell_{last}"), "left")
+        depth = F.coalesce(depth, F.col(f"depth_{last}"))
+    # Shards are ranges of addresses, so a task holds few shards and a shard few files.
+    placed = placed.select("row", "n_bytes", "address", depth.alias("depth")).repartitionByRange("address").select(
+        "row", "n_bytes", _bits(_prefix(F.col("address"), HASH_BITS, F.col("depth")), F.col("depth")).alias("shard"))
+    if large.isEmpty():
+        return placed
+    # Copies are counted and made again page by page, so no task holds all of them.
+    per_page = F.greatest(F.floor(F.lit(limit) / F.col("n_bytes")), F.lit(1))
+    pages = (
+        rows.join(large, "address", "left_semi").groupBy("address", "n_bytes", "row")
+        .agg(F.count(F.lit(1)).alias("copies")).withColumn("per_page", per_page)
+        .withColumn("page", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("copies") - 1) / F.col("per_page")))))
+        .repartition("address", "page"))
+    here = F.least(F.col("per_page"), F.col("copies") - F.col("page") * F.col("per_page"))
+    return placed.unionByName(pages.select(
+        "row", "n_bytes", F.concat(_bits(F.col("address"), F.lit(HASH_BITS)), F.lit("-"), F.col("page").cast("string"))
+        .alias("shard"), F.explode(F.sequence(F.lit(1).cast("long"), here)).alias("copy")).drop("copy"))
+
+
+def write_shards(docs: DataFrame, limit: int, folder: str | None = None) -> DataFrame:
+    """Write ``docs``, all columns, into one folder per shard; returns the rows as written.
+
+    The folders are Parquet partitions by ``shard``, which is also the added
+    column.  ``folder`` must not exist yet; by default it is a new one below
+    the checkpoint folder.
+    """
+    if "shard" in map(str.lower, docs.columns):
+        raise ValueError("rename the column 'shard': it names the folders")
+    folder = folder or new_run_dir(docs.sparkSession, "shards")
+    rows = assign(docs, limit).select("row.*", "shard")
+    rows.write.partitionBy("shard").parquet(folder)
+    return docs.sparkSession.read.schema(rows.schema).parquet(folder)
