@@ -101,6 +101,28 @@ def test_rates_apply_to_texts_without_or_under_one_id(spark):
     assert [r["text"] for r in mixing.repeat_by_rate(docs, rates).collect()] == ["keep", "keep"]
 
 
+def test_near_duplicates_do_not_depend_on_hubs(spark, monkeypatch):
+    with_hubs = near_duplicates._candidates
+    monkeypatch.setattr(near_duplicates, "_candidates", lambda nodes: with_hubs(nodes).limit(0))
+    rng, rows = np.random.default_rng(9), []
+    for k in range(60):
+        text = prose(500 + k % 3, 200)
+        for place in rng.integers(0, 200, rng.integers(0, 6)):
+            text[place] = f"edit{k}"
+        rows.append((k, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    hashes = {r["doc_id"]: np.array(r["h"], np.int64).view(np.uint64) for r in docs.select(
+        "doc_id", near_duplicates.shingles(F.col("text")).alias("h")).collect()}
+    want = {k: k for k in hashes}
+    for a in hashes:
+        for b in range(a):
+            if near_duplicates.alignment(hashes[a], hashes[b]) >= near_duplicates.SIMILARITY:
+                low, high = sorted((want[a], want[b]))
+                want = {k: low if root == high else root for k, root in want.items()}
+    assert 3 < len(set(want.values())) < 60
+    assert {r["doc_id"]: r["group_id"] for r in near_duplicates.groups(docs).collect()} == want
+
+
 def test_alignment_needs_order_and_distinct_shingles():
     x = np.arange(100, dtype=np.uint64)
     assert near_duplicates.alignment(x, x) == 1

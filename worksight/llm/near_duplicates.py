@@ -1,4 +1,4 @@
-"""Near-duplicate documents by order min hash and banded alignment.
+"""Near-duplicate documents by order min hash, prefix filter and banded alignment.
 
 A text is its sequence of five-word shingles, each labelled with its
 occurrence number.  Every sketch function keeps the ``KEPT`` shingles with the
@@ -12,6 +12,11 @@ the texts that an unlike hub turned away meet one like them.  A candidate pair
 is linked if the shingles that align make up ``SIMILARITY`` of the distinct
 shingles of both texts.  Linked texts and exact copies form groups.
 
+Hubs find most links, not all.  So texts of different groups that may still be
+alike are compared one by one.  Put in one order for all texts, rare ones first,
+two texts' shingles can only reach ``SIMILARITY`` if their first ones meet: that
+prefix filter loses no pair, whatever the order.
+
 Texts of one to four words are one shingle.  Null and empty texts are copies
 of each other.  Rows may repeat and ids may be null or repeated.
 """
@@ -19,13 +24,14 @@ of each other.  Rows may repeat and ids may be null or repeated.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from worksight.llm import bloom
 from worksight.llm.components import connected
 from worksight.llm.expressions import bind, stored, windows, words
 
@@ -35,6 +41,9 @@ FUNCTIONS = 12
 KEPT = 3
 # Buckets take the texts that agree on so many neighbouring functions.
 LEVELS = (1, 2, 3)
+# Texts that tell which shingles are common, and how many of those are put last.
+SAMPLED = 4_000
+COMMON = 100_000
 # Odd multipliers, one per sketch function, that each put hashes in another order.
 ORDERS = np.random.default_rng(5).integers(1, 1 << 63, FUNCTIONS, dtype=np.uint64) | np.uint64(1)
 
@@ -115,11 +124,55 @@ def alignment(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     return aligned / (total - aligned)
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        values = pa.array([sketch(h) for h in _arrays(batch["hashes"])], pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([batch["id"], batch["node"], values],
-                                         ["id", "node", "sketch"])
+def overlap(total: float, least: float = SIMILARITY) -> int:
+    """Shingles that two texts with ``total`` distinct ones must share to be alike."""
+    return int(np.ceil(total * least / (1 + least) - 1e-6))
+
+
+def prefix(hashes: np.ndarray, common: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, int]:
+    """The first distinct shingles, of which one at least stands in every text alike.
+
+    ``common`` shingles (sorted) come last, by their ``ranks``; the others go by
+    hash.  Also gives the number of distinct shingles.
+    """
+    distinct = np.unique(hashes)
+    n = len(distinct)
+    # A text alike has SIMILARITY times as many shingles at least.
+    size = n - overlap(n * (1 + SIMILARITY)) + 1 if n else 0
+    if not len(common):
+        return distinct[:size], n
+    at = np.minimum(np.searchsorted(common, distinct), len(common) - 1)
+    known = common[at] == distinct
+    rare = distinct[~known]
+    if len(rare) < size:
+        last = at[known]
+        rare = np.r_[rare, common[last[np.argsort(ranks[last])]]]
+    return rare[:size], n
+
+
+def _common(docs: DataFrame, text_col: str) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted shingles that several of a sample of texts share, and their ranks, the rarest first."""
+    share = max(1, docs.count() // SAMPLED)
+    texts = docs.select(docs[text_col].alias("text")).where(
+        F.pmod(F.xxhash64("text"), F.lit(share)) == 0).distinct()
+    rows = (texts.select(F.explode(F.array_distinct(shingles(F.col("text")))).alias("shingle"))
+            .groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 2")
+            .orderBy(F.desc("n"), "shingle").limit(COMMON).collect())
+    found = np.array([r["shingle"] for r in reversed(rows)], np.int64).view(np.uint64)
+    ranks = np.argsort(found)
+    return found[ranks], ranks
+
+
+def _sketcher(common: np.ndarray, ranks: np.ndarray) -> Callable:
+    def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = pa.array([sketch(h) for h in _arrays(batch["hashes"])], pa.list_(pa.int64()))
+            firsts = [prefix(h, common, ranks) for h in _arrays(batch["hashes"])]
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], batch["node"], values,
+                 pa.array([p.view(np.int64) for p, _ in firsts], pa.list_(pa.int64())),
+                 pa.array([n for _, n in firsts], pa.int32())], ["id", "node", "sketch", "prefix", "size"])
+    return sketches
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,11 +199,28 @@ def _candidates(nodes: DataFrame) -> DataFrame:
             .select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
 
 
-def links(docs: DataFrame, sketched: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Verified pairs (``a``, ``b``) of different texts."""
-    nodes = sketched.groupBy("node").agg(F.any_value("sketch").alias("sketch"),
-                                         F.min("id").alias("id"))
-    pairs = stored(_candidates(nodes), "candidate-pairs")
+def _separated(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of texts under different roots whose shingles may reach ``SIMILARITY``."""
+    placed = stored(nodes.join(roots, "node", "left").select(
+        "node", F.xxhash64(F.coalesce("root", "node")).alias("root"), "size", "prefix"), "prefixes")
+    keys = placed.select("root", F.explode("prefix").alias("shingle"))
+    # Most shingles stand in one group only and are done with here.
+    meeting = stored(keys.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+                     .where("low != high").select("shingle"), "meeting-shingles")
+    may_meet = bloom.build(meeting, "shingle")
+    met = stored(placed.select("node", "root", "size", F.posexplode("prefix").alias("place", "shingle"))
+                 .where(may_meet.may_contain(F.col("shingle"))).join(meeting, "shingle"), "meetings")
+    end = lambda name: met.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in ("node", "root", "size", "place")))
+    # Shared shingles must lie at the first one that meets or after it.
+    left = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+    needed = (F.col("size_a") + F.col("size_b")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+    return end("a").join(end("b"), "shingle").where(
+        (F.col("node_a") < F.col("node_b")) & (F.col("root_a") != F.col("root_b")) & (left >= needed)
+    ).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
+def _alike(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Those of ``pairs`` whose texts are alike."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = ends.join(nodes.select("node", "id"), "node").select("node", F.col("id").alias("of"))
     texts = stored(
@@ -166,6 +236,19 @@ def links(docs: DataFrame, sketched: DataFrame, id_col: str, text_col: str) -> D
             .where("alike").select("a", "b"))
 
 
+def _roots(docs: DataFrame, sketched: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``node`` and ``root`` of every text that is alike to another."""
+    nodes = stored(sketched.groupBy("node").agg(
+        *(F.any_value(c).alias(c) for c in ("sketch", "prefix", "size")), F.min("id").alias("id")), "nodes")
+    pairs = stored(_candidates(nodes), "candidate-pairs")
+    roots = stored(connected(_alike(docs, nodes, pairs, id_col, text_col)), "roots")
+    apart = stored(_separated(nodes, roots), "separated-pairs")
+    more = stored(_alike(docs, nodes, apart, id_col, text_col), "more-links")
+    if more.isEmpty():
+        return roots
+    return connected(more.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+
+
 def groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, and the smallest id of its group.
 
@@ -176,8 +259,9 @@ def groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     sketched = stored(
         docs.select(docs[id_col].alias("id"), _text_id(docs[text_col]).alias("node"),
                     shingles(docs[text_col]).alias("hashes"))
-        .mapInArrow(_sketches, f"id {id_type}, node binary, sketch array<bigint>"), "sketches")
-    roots = connected(links(docs, sketched, id_col, text_col))
+        .mapInArrow(_sketcher(*_common(docs, text_col)),
+                    f"id {id_type}, node binary, sketch array<bigint>, prefix array<bigint>, size int"), "sketches")
+    roots = _roots(docs, sketched, id_col, text_col)
     members = sketched.select("id", "node").join(roots, "node", "left").select(
         "id", "node", F.coalesce("root", "node").alias("root"))
     named = members.groupBy("root").agg(F.min("id").alias("group_id"))
