@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 
 from worksight.llm import (
     decontamination,
+    embedding_duplicates,
     licenses,
     line_duplicates,
     mixing,
     near_duplicates,
+    periodic_runs,
     quality_network,
     quality_rules,
     sharding,
     token_files,
     url_rules,
+    whitening,
 )
 from worksight.sources.tables import read_table
 
@@ -133,3 +136,27 @@ def duplicate_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = line_duplicates.duplicates(read_table(spark, sf_dir, "documents"))
     return found.select("doc_id", "n_lines", F.size("duplicates").cast("long").alias("n_duplicates"),
                         "duplicates")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The most repetitive run of every document, with checksums of all runs and of the collapsed text."""
+    more = lambda a, b: a["length"] * b["period"] > b["length"] * a["period"]
+    none = F.lit(None).cast("struct<start: bigint, length: bigint, period: bigint>")
+    top = F.reduce("runs", none, lambda best, run: F.when(best.isNull() | more(run, best), run).otherwise(best))
+    line = lambda run: F.concat_ws(",", run["start"], run["length"], run["period"])
+    lines = F.array_join(F.transform("runs", lambda run: F.concat(line(run), F.lit("\n"))), "")
+    return periodic_runs.periodic_runs(docs).withColumn("top", top).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.floor(F.col("top.length") * 1000 / F.col("top.period")).alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first whitened coordinates of every embedding."""
+    return whitening.whitened_rows(read_table(spark, sf_dir, "embeddings"), "vec_id", "embedding")
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and component of every embedding; the one with a component's smallest id is kept."""
+    found = embedding_duplicates.near_duplicates(read_table(spark, sf_dir, "embeddings"), "vec_id", "embedding")
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
