@@ -8,7 +8,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["flat_works", "api_pages", "dump_files", "sentiment_requests", "lexicon", "stop_words"]
+TABLES = ["flat_works", "api_pages", "dump_files", "sentiment_requests", "lexicon", "stop_words",
+          "stored_versions", "rated_abstracts"]
 
 
 def duckdb_rows(tables_dir: str, sql: str):

@@ -15,18 +15,42 @@ from worksight.plans.sentiment import sentiment_series
 from worksight.streaming import ingest as stream_ingest
 
 
+def stored_titles(spark, out):
+    stored = ingest.read_snapshot_outputs(spark, out).collect()
+    return sorted((r.source_file, r.title) for r in stored)
+
+
 def test_snapshot_outputs_replace_only_reconverted_files(spark, scratch):
     out = f"{scratch}/snapshot"
-    rows = ingest.snapshot_rows(dump_df(spark))
+    rows = ingest.converted_files(dump_df(spark))
     ingest.run_snapshot_ingest(dump_df(spark), out, f"{scratch}/q")
     assert len(spark.read.parquet(f"{scratch}/q").collect()) == 4
     again = rows.where(F.col("source_file") == "works-1").withColumn("title", F.lit("changed"))
     ingest.write_snapshot_outputs(again, out)
-    stored = spark.read.parquet(out)
-    per_file = {r.source_file: r.n for r in stored.groupBy("source_file").agg(F.count("*").alias("n")).collect()}
-    assert per_file == {"works-1": 2, "works-1-copy": 2}
-    titles = {r.title for r in stored.where(F.col("source_file") == "works-1").collect()}
-    assert titles == {"changed"}
+    assert stored_titles(spark, out) == [
+        ("works-1", "changed"), ("works-1", "changed"), ("works-1-copy", ""), ("works-1-copy", "T1")]
+
+
+def test_snapshot_rerun_follows_changed_files(spark, scratch):
+    out, quarantine = f"{scratch}/snapshot", f"{scratch}/q"
+    dump = lambda *titles: json.dumps({"items": [work("10.1/x", [t]) for t in titles]})
+
+    def run(**files):
+        rows = [(f"/in/{name}.json", dt.datetime(2021, 7, 1), len(text), bytearray(text, "utf-8"))
+                for name, text in files.items()]
+        ingest.run_snapshot_ingest(spark.createDataFrame(rows, schemas.DUMP_FILES), out, quarantine)
+        landed = ingest.scan_landed(spark, out).select("title").collect()
+        assert sorted(r.title for r in landed) == sorted(title for _, title in stored_titles(spark, out))
+        return stored_titles(spark, out)
+
+    assert run(a=dump("one", "two"), b=dump("three"), c="{") == [("a", "one"), ("a", "two"), ("b", "three")]
+    stored = spark.read.parquet(out).count()
+    assert run(a=dump("one", "two"), b=dump("three"), c="{") == [("a", "one"), ("a", "two"), ("b", "three")]
+    assert spark.read.parquet(out).count() == stored
+    # One file became empty, one unreadable, and one readable.
+    assert run(a=dump(), b="[", c=dump("four")) == [("b", "three"), ("c", "four")]
+    assert run(a=dump("one", "two")) == [("a", "one"), ("a", "two"), ("b", "three"), ("c", "four")]
+    assert sorted(r.path for r in spark.read.parquet(quarantine).collect()) == ["/in/b.json", "/in/c.json"]
 
 
 # Values with edge spaces, quotes, commas and newlines, made up for the test.

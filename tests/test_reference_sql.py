@@ -71,6 +71,11 @@ CASES = [
     (reports.robust_cooccurring_words, "plans/robust_cooccurring_words.sql"),
     (reports.latest_title_abstract_divergence, "plans/title_abstract_opposite_scores.sql"),
     (reports.requests_to_refetch, "operators/requests_to_refetch.sql"),
+    (reports.stored_word_index, "plans/word_day_sentiment.sql"),
+    (reports.works_behind_requests, "plans/extreme_works_per_request.sql"),
+    (reports.yearly_rising_words, "plans/rising_words_per_year.sql"),
+    (reports.outdated_works, "operators/works_missing_updates.sql"),
+    (reports.hourly_throughput, "operators/hourly_harvest_volume.sql"),
 ]
 
 

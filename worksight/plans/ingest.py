@@ -10,20 +10,24 @@ Three routes feed one corpus:
 Each route's rows come from one lazy plan (parse, unnest, flatten) that Spark
 runs in parallel over files or responses; the jobs below add the writes.
 Reruns are safe: the appending jobs store the request each row came from and
-skip requests already stored, and the snapshot job replaces only the
-outputs of the files it converts again.
+skip requests already stored, and the snapshot job converts only files whose
+content changed and stores them as new versions.
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from worksight import schemas
 from worksight.functions.dates import parse_iso_date
 from worksight.operators.normalize import flat_fields, harvested_items
 from worksight.session import ensure_rdd_checkpoint_dir
-from worksight.sources.dumps import dump_file_quarantine, dump_items, file_stem
+from worksight.sources.dumps import dump_file_quarantine, dump_items, file_stem, json_files, with_dump_status
 from worksight.sources.pages import parses_as_object
 
 # CSV options that keep edge spaces, quotes and newlines intact on a round
@@ -108,21 +112,56 @@ def typed_corpus(flat_works: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
+def converted_files(dump_files: DataFrame) -> DataFrame:
+    """Flat rows of every readable dump file with its ``fingerprint``.
+
+    A file without works gives one row without ``item_index`` and ``doi``, so
+    that its output says that it is empty.
+    """
+    files = with_dump_status(json_files(dump_files).select("path", "content")).where("readable")
+    items = files.select(file_stem(F.col("path")).alias("source_file"), F.md5("content").alias("fingerprint"),
+                         F.posexplode_outer("items").alias("item_index", "item"))
+    rows = items.select("source_file", "fingerprint", "item_index", *flat_fields(F.col("item"), "snapshot"))
+    return rows.withColumn("doi", F.when(F.col("item_index").isNotNull(), F.col("doi")))
+
+
 def write_snapshot_outputs(rows: DataFrame, out_dir: str) -> None:
-    """One Parquet output per dump file, named by its stem, replaced on rerun.
+    """One Parquet output per dump file, named by its stem, which takes the place of earlier ones.
 
-    Dynamic partition overwrite replaces exactly the ``source_file``
-    partitions present in ``rows`` and leaves the others in place.
+    Each conversion is stored as a new version, so nothing is deleted and a
+    failed run leaves the version before; :func:`read_snapshot_outputs` reads
+    the newest of each file.
     """
     (
-        rows.repartition("source_file")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_file")
+        rows.withColumn("version", F.lit(f"{time.time_ns():020d}"))
+        .repartition("source_file")
+        .write.mode("append")
+        .partitionBy("source_file", "version")
         .parquet(out_dir)
     )
 
 
+SNAPSHOT_OUTPUT = T.StructType(
+    [T.StructField("fingerprint", T.StringType()), T.StructField("item_index", T.IntegerType())]
+    + [T.StructField(c, T.StringType()) for c in [*schemas.FLAT_FIELDS, "source_file", "version"]]
+)
+
+
+def _newest_outputs(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The newest version of each file's output, and the fingerprint of what it was made from."""
+    outputs = _read_if_stored(lambda: spark.read.schema(SNAPSHOT_OUTPUT).parquet(out_dir))
+    return outputs and outputs.groupBy("source_file").agg(
+        F.max_by("fingerprint", "version").alias("fingerprint"), F.max("version").alias("version"))
+
+
+def read_snapshot_outputs(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The flat rows of every converted dump file, by its newest conversion."""
+    rows = spark.read.schema(SNAPSHOT_OUTPUT).parquet(out_dir)
+    newest = _newest_outputs(spark, out_dir).select("source_file", "version")
+    return rows.join(newest, ["source_file", "version"], "left_semi").where("item_index IS NOT NULL").select(
+        "source_file", *schemas.FLAT_FIELDS)
+
+
 def read_ingested(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Route rows stored in ``corpus_dir``, batch appends and stream outputs alike.
 
@@ -138,30 +177,59 @@ def read_ingested(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def run_snapshot_ingest(dump_files: DataFrame, out_dir: str, quarantine_dir: str) -> None:
-    """Convert dump files: unreadable ones are listed with their path, the rest
-    written as one output per file (replacing earlier conversions of the same files).
+    """Convert the dump files whose content is not stored yet, one output per file.
+
+    Unreadable ones are listed once with their path; what an earlier, readable
+    version of such a file gave stays.
     """
-    dump_file_quarantine(dump_files).write.mode("append").parquet(quarantine_dir)
-    write_snapshot_outputs(snapshot_rows(dump_files), out_dir)
+    spark = dump_files.sparkSession
+    _list_once(dump_file_quarantine(dump_files), quarantine_dir)
+    rows = converted_files(dump_files)
+    newest = _newest_outputs(spark, out_dir)
+    if newest is not None:
+        ensure_rdd_checkpoint_dir(spark)
+        rows = rows.join(newest, ["source_file", "fingerprint"], "left_anti").checkpoint()
+        if rows.isEmpty():
+            return
+    write_snapshot_outputs(rows, out_dir)
+
+
+def _list_once(bad: DataFrame, quarantine_dir: str) -> None:
+    """Append the rows of ``bad`` that are not listed yet."""
+    spark = bad.sparkSession
+    bad = bad.distinct()
+    listed = _read_if_stored(lambda: spark.read.schema(bad.schema).parquet(quarantine_dir))
+    if listed is not None:
+        same = [bad[c].eqNullSafe(listed[c]) for c in bad.columns]
+        ensure_rdd_checkpoint_dir(spark)
+        bad = bad.join(listed, same, "left_anti").checkpoint()
+        if bad.isEmpty():
+            return
+    bad.write.mode("append").parquet(quarantine_dir)
 
 
-def quarantine_unparseable(api_pages: DataFrame, route: str, quarantine_dir: str) -> None:
-    """Append the HTTP 200 responses of ``route`` whose body does not parse."""
-    bad = api_pages.where(
-        (F.col("route") == route) & (F.col("http_status") == 200) & ~parses_as_object(F.col("body"))
-    ).select("page_id", "harvest_id", "route", "request_cursor", "request_offset", "fetched_at")
-    bad.write.mode("append").parquet(quarantine_dir)
+def quarantine_unparseable(api_pages: DataFrame, quarantine_dir: str) -> None:
+    """List the HTTP 200 responses whose body does not parse, each once."""
+    bad = api_pages.where((F.col("http_status") == 200) & ~parses_as_object(F.col("body")))
+    _list_once(bad.select("page_id", "harvest_id", "route", "request_cursor", "request_offset", "fetched_at"),
+               quarantine_dir)
 
 
-def _stored_requests(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
+def _read_if_stored(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` gives, or nothing where its folder does not exist yet."""
     try:
-        stored = read_route_csv(spark, path) if fmt == "csv" else read_ingested(spark, path)
+        stored = read()
         stored.limit(1).count()
-    except Exception as exc:  # the folder does not exist yet
+    except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
-    return stored.select("harvest_id", "request_cursor", "request_offset").distinct()
+    return stored
+
+
+def _stored_requests(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
+    stored = _read_if_stored(lambda: read_route_csv(spark, path) if fmt == "csv" else read_ingested(spark, path))
+    return stored and stored.select("harvest_id", "request_cursor", "request_offset").distinct()
 
 
 def _new_requests_only(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -173,17 +241,21 @@ def _new_requests_only(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
 
 
 def append_backfill(api_pages: DataFrame, corpus_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Append backfill rows of requests not yet stored; returns rows added per harvest.
+    """:func:`append_harvested` for the responses of the backfill route."""
+    return append_harvested(api_pages.where(F.col("route") == "backfill"), corpus_dir, quarantine_dir)
+
+
+def append_harvested(api_pages: DataFrame, corpus_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Append the works of requests not yet stored; returns rows added per harvest.
 
     The stored rows carry their request, so a rerun after a stop appends
     only what is missing.  With ``quarantine_dir``, HTTP 200 responses whose
-    body does not parse are set aside there.
+    body does not parse are listed there, each once.
     """
-    spark = api_pages.sparkSession
     if quarantine_dir:
-        quarantine_unparseable(api_pages, "backfill", quarantine_dir)
-    rows = route_rows(api_pages, "backfill").select(*INGESTED_COLUMNS)
-    fresh = _new_requests_only(rows, _stored_requests(spark, corpus_dir, "parquet"))
+        quarantine_unparseable(api_pages, quarantine_dir)
+    rows = route_rows(api_pages).select(*INGESTED_COLUMNS)
+    fresh = _new_requests_only(rows, _stored_requests(api_pages.sparkSession, corpus_dir, "parquet"))
     return _write_and_count(fresh, lambda df: df.write.mode("append").parquet(corpus_dir))
 
 
@@ -201,12 +273,12 @@ def append_daily(api_pages: DataFrame, out_dir: str, files: int = 1,
 
     Returns rows added per harvest.  Only the final write is narrowed to
     ``files`` tasks; parsing and flattening stay parallel.  With
-    ``quarantine_dir``, HTTP 200 responses whose body does not parse are set
-    aside there.
+    ``quarantine_dir``, HTTP 200 responses whose body does not parse are
+    listed there, each once.
     """
     spark = api_pages.sparkSession
     if quarantine_dir:
-        quarantine_unparseable(api_pages, "daily", quarantine_dir)
+        quarantine_unparseable(api_pages.where(F.col("route") == "daily"), quarantine_dir)
     rows = route_rows(api_pages, "daily").select(*INGESTED_COLUMNS)
     fresh = _new_requests_only(rows, _stored_requests(spark, out_dir, "csv"))
 
@@ -246,21 +318,31 @@ def scan_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
 
     Snapshot, backfill and stream outputs are Parquet, the daily route's are
     headerless CSV files with the same columns.  Snapshot rows come from no
-    request, so they have no route or update day of their own.
+    request, so they have no route or update day of their own, and only the
+    newest conversion of each dump file counts.
     """
     def rows(reader, suffix: str, read: str) -> DataFrame:
         reader = reader.schema(schemas.INGESTED).option("recursiveFileLookup", "true")
         stored = getattr(reader.option("pathGlobFilter", f"*.{suffix}"), read)(landing_dir)
+        version = lambda part: F.regexp_extract("_metadata.file_path", "^(.*/source_file=[^/]*)/version=([^/]*)/", part)
         return stored.select(
             *schemas.FLAT_FIELDS,
             F.coalesce("route", F.lit("snapshot")).alias("route"),
             "update_date",
             F.col("_metadata.file_name").alias("source_file"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+            version(1).alias("output"),
+            version(2).alias("version"),
         )
 
+    parquet = rows(spark.read, "parquet", "parquet")
+    versions = parquet.where("output != ''").select("output", "version").distinct()
+    newest = versions.groupBy("output").agg(F.max("version").alias("newest"))
+    outdated = versions.join(newest, "output").where("version < newest")
+    # Outputs of dump files without works have one row without fields.
+    current = parquet.join(outdated, ["output", "version"], "left_anti").where("doi IS NOT NULL")
     csv = rows(spark.read.options(**CSV_READ_OPTIONS), "csv", "csv").fillna("", subset=schemas.FLAT_FIELDS)
-    return rows(spark.read, "parquet", "parquet").unionByName(csv)
+    return current.unionByName(csv).drop("output", "version")
 
 
 def write_corpus(corpus: DataFrame, out_dir: str) -> None:

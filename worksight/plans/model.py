@@ -23,9 +23,13 @@ from pyspark.sql import functions as F
 
 from worksight.functions.text import tokenize
 from worksight.plans.sentiment import work_scores
+from worksight.session import checkpoint_root
+from worksight.sources.tables import is_directory
 
 NUM_FEATURES = 1 << 16
 SEED = 7
+# Readers rate few abstracts with many words: most words get no weight at all.
+FEW_WORDS = {"maxIter": 50, "regParam": 0.01, "elasticNetParam": 1.0, "standardization": False}
 
 
 def labelled_works(works: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -40,20 +44,21 @@ def labelled_works(works: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
-def sentiment_pipeline() -> Pipeline:
+def sentiment_pipeline(regression: LogisticRegression) -> Pipeline:
     """Hashed term frequencies, IDF weighting and logistic regression."""
     return Pipeline(
         stages=[
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=NUM_FEATURES),
             IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-            LogisticRegression(maxIter=20, regParam=0.01, elasticNetParam=0.0),
+            regression,
         ]
     )
 
 
 def train(labelled: DataFrame) -> PipelineModel:
     """Fit the pipeline on the works the lexicon labels."""
-    return sentiment_pipeline().fit(labelled.where(F.col("label").isNotNull()))
+    regression = LogisticRegression(maxIter=20, regParam=0.01, elasticNetParam=0.0)
+    return sentiment_pipeline(regression).fit(labelled.where(F.col("label").isNotNull()))
 
 
 def model_scores(model: PipelineModel, works: DataFrame) -> DataFrame:
@@ -89,6 +94,48 @@ def scorer(model: PipelineModel) -> Callable[[DataFrame], DataFrame]:
     return score
 
 
+def rated_training_rows(rated: DataFrame) -> DataFrame:
+    """Abstracts that readers rated positive or negative and that are not held out, with their label."""
+    return rated.where("NOT held_out AND rating IN ('positive', 'negative')").select(
+        tokenize(F.col("abstract")).alias("tokens"), (F.col("rating") == "positive").cast("double").alias("label"))
+
+
+def rated_model(rated: DataFrame) -> PipelineModel:
+    """The model trained on readers' ratings, stored once for each state of the ratings.
+
+    It lies in the cluster's shared folder under a name made from the ratings it
+    was trained on.  New ratings give a new model; the same ones load the stored.
+    """
+    rows = rated_training_rows(rated)
+    state = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64("tokens", "label").cast("decimal(38,0)"))).first()
+    if not state[0]:
+        raise ValueError("there are no rated abstracts to train on")
+    path = f"{checkpoint_root(rated.sparkSession)}/sentiment-model-{state[0]}-{state[1]}"
+    # The data of a model is written last, so a folder with it is whole.
+    if not is_directory(rated.sparkSession, f"{path}/stages"):
+        save(sentiment_pipeline(LogisticRegression(**FEW_WORDS)).fit(rows), path)
+    return load(path)
+
+
+def evaluate(rated: DataFrame, lexicon: DataFrame, model: PipelineModel) -> DataFrame:
+    """How well the lexicon and the model predict held-out ratings; a score from 0 on counts as positive."""
+    judged = rated.where("held_out AND rating IN ('positive', 'negative')").select(
+        "rating_id", "abstract", F.col("abstract").alias("text"), (F.col("rating") == "positive").alias("liked"))
+    by_lexicon = work_scores(judged, lexicon, key="rating_id").join(judged.select("rating_id", "liked"), "rating_id")
+    scored = by_lexicon.select(F.lit("lexicon").alias("scorer"), F.col("score").cast("double"), "liked").unionByName(
+        scorer(model)(judged).select(F.lit("model").alias("scorer"), "score", "liked"))
+    up, liked = F.col("score") >= 0, F.col("liked")
+    counts = scored.groupBy("scorer").agg(
+        F.count(F.lit(1)).alias("n_rated"),
+        F.count_if(up & liked).alias("true_positive"), F.count_if(up & ~liked).alias("false_positive"),
+        F.count_if(~up & ~liked).alias("true_negative"), F.count_if(~up & liked).alias("false_negative"))
+    # A scorer without any rating to judge it by still has its row.
+    scorers = rated.sparkSession.createDataFrame([("lexicon",), ("model",)], "scorer string")
+    names = [c for c in counts.columns if c != "scorer"]
+    return scorers.join(counts, "scorer", "left").fillna(0, names).withColumn(
+        "accuracy", F.try_divide(F.col("true_positive") + F.col("true_negative"), F.col("n_rated")))
+
+
 def save(model: PipelineModel, path: str) -> None:
     """Store a trained pipeline (replacing an earlier one at ``path``)."""
     model.write().overwrite().save(path)

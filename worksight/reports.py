@@ -13,9 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worksight.functions.text import tokenize
-from worksight.operators import chains, filters, offsets, pagestats, quality, versions
+from worksight.operators import chains, filters, offsets, pagestats, quality, update_days, versions
 from worksight.operators.normalize import normalize, route_disagreements
-from worksight.plans import approx, ingest, model, requests, sentiment, words
+from worksight.plans import (
+    approx,
+    evidence,
+    ingest,
+    landing,
+    model,
+    requests,
+    sentiment,
+    word_index,
+    words,
+)
 from worksight.session import new_run_dir
 from worksight.sources import dumps, pages
 from worksight.sources.tables import read_table, stream_table
@@ -468,9 +478,61 @@ def model_work_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_flagship_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly 'robust' series (2015-2024) scored by the trained model instead of the lexicon."""
-    flat = _t(spark, tables_dir, "flat_works")
-    latest = versions.latest_per_doi(flat)
-    fitted = model.train(model.labelled_works(latest, _t(spark, tables_dir, "lexicon")))
-    return sentiment.sentiment_series(flat, None, FLAGSHIP_KEYWORD, FLAGSHIP_START, FLAGSHIP_END, "month",
-                                      scorer=model.scorer(fitted))
+    """Monthly 'robust' series (2015-2024) scored by the model trained on readers' ratings."""
+    fitted = model.rated_model(_t(spark, tables_dir, "rated_abstracts"))
+    return sentiment.sentiment_series(_t(spark, tables_dir, "flat_works"), None, FLAGSHIP_KEYWORD, FLAGSHIP_START,
+                                      FLAGSHIP_END, "month", scorer=model.scorer(fitted))
+
+
+def scorer_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lexicon and the trained model judged by readers' ratings that neither has seen."""
+    rated = _t(spark, tables_dir, "rated_abstracts")
+    return model.evaluate(rated, _t(spark, tables_dir, "lexicon"), model.rated_model(rated))
+
+
+# ------------------------------------------------------------ stored results
+
+
+def stored_word_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentiment per word and creation day, stored so that one word is read alone."""
+    path = new_run_dir(spark, "word-index")
+    word_index.store(word_index.keyword_index(_t(spark, tables_dir, "flat_works"), _t(spark, tables_dir, "lexicon")), path)
+    return word_index.read_index(spark, path)
+
+
+def landed_flagship_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship series over one corpus stored from all dump files and responses."""
+    store = new_run_dir(spark, "landed-store")
+    landing.store_landed(_t(spark, tables_dir, "dump_files"), _t(spark, tables_dir, "api_pages"), store)
+    return landing.series_by_route(landing.stored_corpus(spark, store), _t(spark, tables_dir, "lexicon"),
+                                   FLAGSHIP_KEYWORD, FLAGSHIP_START, FLAGSHIP_END)
+
+
+# ------------------------------------------------------------ follow-up
+
+
+def works_behind_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The works that pull each valid request's sentiment up and down most."""
+    return evidence.request_evidence(checked_requests(spark, tables_dir), _t(spark, tables_dir, "flat_works"),
+                                     _t(spark, tables_dir, "lexicon"))
+
+
+def yearly_rising_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words of each creation year that gained most ground since the year before."""
+    return words.rising_words(versions.latest_per_doi(_t(spark, tables_dir, "flat_works")),
+                              _t(spark, tables_dir, "stop_words"))
+
+
+def uncovered_update_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranges of update days that no complete harvest covers."""
+    return update_days.update_day_gaps(_t(spark, tables_dir, "api_pages"))
+
+
+def outdated_works(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Works whose newest harvested update was never stored."""
+    return pagestats.stale_works(_t(spark, tables_dir, "api_pages"), _t(spark, tables_dir, "stored_versions"))
+
+
+def hourly_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Responses, failures, requests and works per hour of fetch time and route."""
+    return pagestats.harvest_throughput(_t(spark, tables_dir, "api_pages"))
