@@ -133,21 +133,6 @@ def dated_tokens(flat_works: DataFrame, *keep: str) -> DataFrame:
         F.col("day").isNotNull())
 
 
-def scored_copies(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Copies of each row whose ``weight`` adds up to its score and whose ``n`` adds up to 1.
-
-    ``rows`` have ``tokens``, which are dropped.  One copy stands for the row, with
-    weight 0, and one for each token that the lexicon knows.  Sums over copies then
-    give numbers and scores of rows per any key, in one pass and without row ids.
-    """
-    mark = " "  # no token holds a space
-    stands_for_row = lexicon.sparkSession.range(1).select(
-        F.lit(mark).alias("word"), F.lit(0).alias("weight"), F.lit(1).alias("n"))
-    marked = lexicon.select("word", "weight", F.lit(0).alias("n")).unionByName(stands_for_row)
-    each = rows.select("*", F.explode(F.concat(F.array(F.lit(mark)), F.col("tokens"))).alias("word"))
-    return each.join(marked, "word").drop("word", "tokens")
-
-
 def sentiment_series(
     flat_works: DataFrame,
     lexicon: DataFrame | None,

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worksight.functions.dates import period_label
-from worksight.plans.sentiment import dated_tokens, resolve_series_request, scored_copies
+from worksight.plans.sentiment import dated_tokens, resolve_series_request
 
 SHELVES = 256
 INDEX_SCHEMA = "word string, creation_date date, n_docs bigint, total_score bigint, shelf int"
@@ -25,10 +25,19 @@ INDEX_SCHEMA = "word string, creation_date date, n_docs bigint, total_score bigi
 
 def keyword_index(flat_works: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per word and creation day: works that mention the word, and the sum of their scores."""
-    rows = dated_tokens(flat_works).withColumn("words", F.array_distinct("tokens"))
-    each = scored_copies(rows, lexicon).select("day", "n", "weight", F.explode("words").alias("word"))
-    return each.groupBy("word", F.col("day").alias("creation_date")).agg(
-        F.sum("n").alias("n_docs"), F.sum("weight").alias("total_score"))
+    # The row id serves one grouping and is never joined on.
+    rows = dated_tokens(flat_works).withColumn("row", F.monotonically_increasing_id())
+    scored = (
+        rows.select("row", "day", F.explode("tokens").alias("word"))
+        .join(lexicon.select("word", "weight"), "word", "left")
+        .groupBy("row", "day")
+        .agg(F.coalesce(F.sum("weight"), F.lit(0)).alias("score"), F.collect_set("word").alias("words"))
+    )
+    return (
+        scored.select(F.explode("words").alias("word"), F.col("day").alias("creation_date"), "score")
+        .groupBy("word", "creation_date")
+        .agg(F.count(F.lit(1)).alias("n_docs"), F.sum("score").alias("total_score"))
+    )
 
 
 def shelf_of(word: Column, shelves: int = SHELVES) -> Column:
