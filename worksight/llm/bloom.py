@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from worksight.llm.expressions import stored
+
 # 1 MiB.  More keys than this suits give more false hits, never a miss.
 MAX_BITS = 1 << 23
 HASHES = 3
@@ -28,11 +30,7 @@ class BloomFilter:
 
     def may_contain(self, key: Column) -> Column:
         """False only for keys that were not added; null keys give false."""
-        bits = F.split(F.lit(self.words), ",").cast("array<bigint>")
-        hits = [F.getbit(F.get(bits, F.shiftrightunsigned(h, 6).cast("int")),
-                         h.bitwiseAND(F.lit(63)).cast("int")) == 1
-                for h in _places(key, self.size, self.seed)]
-        return key.isNotNull() & reduce(lambda a, b: a & b, hits)
+        return _all_set(F.split(F.lit(self.words), ",").cast("array<bigint>"), key, self.size, self.seed)
 
 
 def _places(key: Column, size: int, seed: int) -> list[Column]:
@@ -40,18 +38,43 @@ def _places(key: Column, size: int, seed: int) -> list[Column]:
             for i in range(HASHES)]
 
 
-def build(keys: DataFrame, column: str, bits_per_key: int = 16, seed: int = 0) -> BloomFilter:
-    """A filter over the distinct non-null values of ``keys[column]``."""
+def _all_set(bits: Column, key: Column, size: int, seed: int) -> Column:
+    hits = [F.getbit(F.get(bits, F.shiftrightunsigned(h, 6).cast("int")),
+                     h.bitwiseAND(F.lit(63)).cast("int")) == 1
+            for h in _places(key, size, seed)]
+    return key.isNotNull() & reduce(lambda a, b: a & b, hits)
+
+
+def _set_bits(keys: DataFrame, column: str, bits_per_key: int, seed: int) -> tuple[DataFrame, int]:
+    """The longs (``word``, ``bits``) that have a bit set, and how many longs there are."""
     keys = keys.select(keys[column].alias("key")).where("key is not null").distinct()
     wanted = min(MAX_BITS, max(64, keys.count() * bits_per_key))
     size = 1 << max(0, (wanted - 1).bit_length() - 6)
     places = F.explode(F.array(*_places(F.col("key"), size, seed)))
-    set_bits = (
+    return (
         keys.select(places.alias("place"))
         .groupBy(F.shiftrightunsigned("place", 6).alias("word"))
         .agg(F.bit_or(F.call_function(
             "shiftleft", F.lit(1).cast("long"), F.col("place").bitwiseAND(F.lit(63)).cast("int")
         )).alias("bits"))
-    )
+    ), size
+
+
+def build(keys: DataFrame, column: str, bits_per_key: int = 16, seed: int = 0) -> BloomFilter:
+    """A filter over the distinct non-null values of ``keys[column]``."""
+    set_bits, size = _set_bits(keys, column, bits_per_key, seed)
     found = {row["word"]: row["bits"] for row in set_bits.toLocalIterator()}
     return BloomFilter(",".join(str(found.get(i, 0)) for i in range(size)), size, seed)
+
+
+def keep_possible(rows: DataFrame, key: str, keys: DataFrame, column: str, bits_per_key: int = 16) -> DataFrame:
+    """``rows`` whose ``key`` may be among ``keys[column]``.
+
+    The filter's bits reach the tasks as the value of a subquery.  They are no
+    part of the query's text, which the driver keeps several copies of.
+    """
+    set_bits, size = _set_bits(keys, column, bits_per_key, 0)
+    every = rows.sparkSession.range(size).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("bits"))
+    longs = set_bits.unionByName(every).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    packed = stored(longs.agg(F.array_sort(F.collect_list(F.struct("word", "bits")))["bits"].alias("bits")), "filter")
+    return rows.where(_all_set(packed.scalar(), F.col(key), size, 0))

@@ -157,8 +157,8 @@ def _common(docs: DataFrame, text_col: str) -> tuple[np.ndarray, np.ndarray]:
         F.pmod(F.xxhash64("text"), F.lit(share)) == 0).distinct()
     rows = (texts.select(F.explode(F.array_distinct(shingles(F.col("text")))).alias("shingle"))
             .groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 2")
-            .orderBy(F.desc("n"), "shingle").limit(COMMON).collect())
-    found = np.array([r["shingle"] for r in reversed(rows)], np.int64).view(np.uint64)
+            .orderBy(F.desc("n"), "shingle").limit(COMMON).select("shingle").toArrow())
+    found = rows["shingle"].to_numpy()[::-1].astype(np.int64).view(np.uint64)
     ranks = np.argsort(found)
     return found[ranks], ranks
 
@@ -207,9 +207,8 @@ def _separated(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     # Most shingles stand in one group only and are done with here.
     meeting = stored(keys.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"))
                      .where("low != high").select("shingle"), "meeting-shingles")
-    may_meet = bloom.build(meeting, "shingle")
-    met = stored(placed.select("node", "root", "size", F.posexplode("prefix").alias("place", "shingle"))
-                 .where(may_meet.may_contain(F.col("shingle"))).join(meeting, "shingle"), "meetings")
+    each = placed.select("node", "root", "size", F.posexplode("prefix").alias("place", "shingle"))
+    met = stored(bloom.keep_possible(each, "shingle", meeting, "shingle").join(meeting, "shingle"), "meetings")
     end = lambda name: met.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in ("node", "root", "size", "place")))
     # Shared shingles must lie at the first one that meets or after it.
     left = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
@@ -228,6 +227,9 @@ def _alike(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, id_col: str, tex
                     _text_id(docs[text_col]).alias("node"))
         .join(wanted, "node").where(F.col("id").eqNullSafe(F.col("of"))).select("node", "text"),
         "candidate-texts")
+    # Copies without an id, or under one id, can't be told apart; one of them will do.
+    if not texts.groupBy("node").count().where("count > 1").isEmpty():
+        texts = stored(texts.dropDuplicates(["node"]), "candidate-texts")
     end = lambda name: texts.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
     both = pairs.join(end("a"), "a").join(end("b"), "b").select(
         "a", "b", shingles(F.col("text_a")).alias("hashes_a"),
