@@ -44,6 +44,7 @@ LEVELS = (1, 2, 3)
 # Texts that tell which shingles are common, and how many of those are put last.
 SAMPLED = 4_000
 COMMON = 100_000
+PROFILE = 256
 # Odd multipliers, one per sketch function, that each put hashes in another order.
 ORDERS = np.random.default_rng(5).integers(1, 1 << 63, FUNCTIONS, dtype=np.uint64) | np.uint64(1)
 
@@ -150,6 +151,27 @@ def prefix(hashes: np.ndarray, common: np.ndarray, ranks: np.ndarray) -> tuple[n
     return rare[:size], n
 
 
+def profile(hashes: np.ndarray) -> bytes:
+    """How many distinct shingles fall into each of ``PROFILE`` classes.
+
+    Two texts share no more shingles than their profiles do, so most pairs that
+    have only a passage in common are told apart by a fraction of their size.
+    """
+    counts = np.bincount((np.unique(hashes) % np.uint64(PROFILE)).astype(np.int64), minlength=PROFILE)
+    # A text too long for small counts gets a profile that rules out nothing.
+    return (counts if counts.max() < 0xFFFF else np.full(PROFILE, 0xFFFF)).astype("<u2").tobytes()
+
+
+def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose profiles leave room for as many shared shingles as they need."""
+    for batch in batches:
+        a, b = (np.frombuffer(b"".join(batch[name].to_pylist()), "<u2").reshape(-1, PROFILE)
+                for name in ("profile_a", "profile_b"))
+        total = batch["size_a"].to_numpy() + batch["size_b"].to_numpy()
+        shared = np.minimum(a, b).sum(axis=1, dtype=np.int64)
+        yield batch.select(["a", "b"]).filter(pa.array(shared >= total * SIMILARITY / (1 + SIMILARITY) - 1e-6))
+
+
 def _common(docs: DataFrame, text_col: str) -> tuple[np.ndarray, np.ndarray]:
     """Sorted shingles that several of a sample of texts share, and their ranks, the rarest first."""
     share = max(1, docs.count() // SAMPLED)
@@ -171,7 +193,9 @@ def _sketcher(common: np.ndarray, ranks: np.ndarray) -> Callable:
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], batch["node"], values,
                  pa.array([p.view(np.int64) for p, _ in firsts], pa.list_(pa.int64())),
-                 pa.array([n for _, n in firsts], pa.int32())], ["id", "node", "sketch", "prefix", "size"])
+                 pa.array([n for _, n in firsts], pa.int32()),
+                 pa.array([profile(h) for h in _arrays(batch["hashes"])], pa.binary())],
+                ["id", "node", "sketch", "prefix", "size", "profile"])
     return sketches
 
 
@@ -220,6 +244,10 @@ def _separated(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _alike(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Those of ``pairs`` whose texts are alike."""
+    brief = lambda name: nodes.select(
+        F.col("node").alias(name), F.col("size").alias(f"size_{name}"), F.col("profile").alias(f"profile_{name}"))
+    pairs = stored(pairs.join(brief("a"), "a").join(brief("b"), "b").mapInArrow(_possible, "a binary, b binary"),
+                   "possible-pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = ends.join(nodes.select("node", "id"), "node").select("node", F.col("id").alias("of"))
     texts = stored(
@@ -241,7 +269,7 @@ def _alike(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, id_col: str, tex
 def _roots(docs: DataFrame, sketched: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``node`` and ``root`` of every text that is alike to another."""
     nodes = stored(sketched.groupBy("node").agg(
-        *(F.any_value(c).alias(c) for c in ("sketch", "prefix", "size")), F.min("id").alias("id")), "nodes")
+        *(F.any_value(c).alias(c) for c in ("sketch", "prefix", "size", "profile")), F.min("id").alias("id")), "nodes")
     pairs = stored(_candidates(nodes), "candidate-pairs")
     roots = stored(connected(_alike(docs, nodes, pairs, id_col, text_col)), "roots")
     apart = stored(_separated(nodes, roots), "separated-pairs")
@@ -262,7 +290,8 @@ def groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
         docs.select(docs[id_col].alias("id"), _text_id(docs[text_col]).alias("node"),
                     shingles(docs[text_col]).alias("hashes"))
         .mapInArrow(_sketcher(*_common(docs, text_col)),
-                    f"id {id_type}, node binary, sketch array<bigint>, prefix array<bigint>, size int"), "sketches")
+                    f"id {id_type}, node binary, sketch array<bigint>, prefix array<bigint>, size int, profile binary"),
+        "sketches")
     roots = _roots(docs, sketched, id_col, text_col)
     members = sketched.select("id", "node").join(roots, "node", "left").select(
         "id", "node", F.coalesce("root", "node").alias("root"))
