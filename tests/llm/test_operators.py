@@ -279,3 +279,14 @@ def test_license_mentions(spark, odd, empty):
                    (4, 30, 0, None, None, "", "mit"), (5, 7, 0, None, None, "", "")]
     assert licenses.mentions(odd).count() == odd.count()
     assert licenses.mentions(empty).count() == 0
+
+
+def test_profiles_never_rule_out_shared_shingles():
+    rng = np.random.default_rng(6)
+    counts = lambda hashes: np.frombuffer(near_duplicates.profile(hashes), "<u2").astype(int)
+    for size in (0, 1, 300, 20_000):
+        a, b = (rng.integers(0, 2 * size + 1, size).astype(np.uint64) for _ in range(2))
+        shared = len(np.intersect1d(a, b))
+        assert shared <= np.minimum(counts(a), counts(b)).sum() <= min(len(np.unique(a)), len(np.unique(b)))
+    crowded = np.arange(70_000, dtype=np.uint64) * np.uint64(near_duplicates.PROFILE)
+    assert np.minimum(counts(crowded), counts(crowded[::2])).sum() >= 35_000
