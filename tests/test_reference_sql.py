@@ -76,6 +76,9 @@ CASES = [
     (reports.yearly_rising_words, "plans/rising_words_per_year.sql"),
     (reports.outdated_works, "operators/works_missing_updates.sql"),
     (reports.hourly_throughput, "operators/hourly_harvest_volume.sql"),
+    (reports.profiled_authors, "plans/author_profiles.sql"),
+    (reports.answers_to_renew, "plans/requests_with_new_works.sql"),
+    (reports.stored_history, "operators/version_spans.sql"),
 ]
 
 

@@ -13,16 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worksight.functions.text import tokenize
-from worksight.operators import chains, filters, offsets, pagestats, quality, update_days, versions
+from worksight.operators import chains, filters, history, offsets, pagestats, quality, update_days, versions
 from worksight.operators.normalize import normalize, route_disagreements
 from worksight.plans import (
     approx,
+    authors,
     evidence,
     ingest,
     landing,
     model,
     requests,
     sentiment,
+    suggestions,
+    topics,
     word_index,
     words,
 )
@@ -508,9 +511,34 @@ def landed_flagship_series(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    FLAGSHIP_KEYWORD, FLAGSHIP_START, FLAGSHIP_END)
 
 
+def stored_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every work's versions with the time each was current, stored to read any past day's corpus."""
+    path = new_run_dir(spark, "corpus-history")
+    history.store_history(_t(spark, tables_dir, "flat_works"), path)
+    return history.read_history(spark, path)
+
+
 # ------------------------------------------------------------ follow-up
 
 
+def answers_to_renew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid requests whose answer has changed because more works landed since."""
+    return requests.changed_answers(_t(spark, tables_dir, "sentiment_requests"), _t(spark, tables_dir, "flat_works"),
+                                    _t(spark, tables_dir, "lexicon"))
+
+
+def suggested_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three corpus words spelled most like each word that users asked about."""
+    return suggestions.keyword_suggestions(checked_requests(spark, tables_dir), _t(spark, tables_dir, "flat_works"),
+                                           _t(spark, tables_dir, "stop_words"))
+
+
+def profiled_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Works, active years, co-authors and tone of every author, each work in its latest version."""
+    return authors.author_profiles(versions.latest_per_doi(_t(spark, tables_dir, "flat_works")),
+                                   _t(spark, tables_dir, "lexicon"))
+
+
 def works_behind_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The works that pull each valid request's sentiment up and down most."""
     return evidence.request_evidence(checked_requests(spark, tables_dir), _t(spark, tables_dir, "flat_works"),
@@ -536,3 +564,9 @@ def outdated_works(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Responses, failures, requests and works per hour of fetch time and route."""
     return pagestats.harvest_throughput(_t(spark, tables_dir, "api_pages"))
+
+
+def yearly_topic_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topics found in the abstracts, with the sentiment of each per creation year."""
+    return topics.topic_sentiment(versions.latest_per_doi(_t(spark, tables_dir, "flat_works")),
+                                  _t(spark, tables_dir, "lexicon"), _t(spark, tables_dir, "stop_words"))
