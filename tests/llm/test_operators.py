@@ -238,10 +238,67 @@ def test_lines_one_edit_apart(spark, odd, monkeypatch, crowd):
     found = line_duplicates.duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
     got = {r["doc_id"]: (r["n_lines"], r["duplicates"]) for r in found.collect()}
     assert got == {1: (4, [3]), 2: (1, [0]), 3: (3, [0, 2]), 4: (2, [0, 1]), 5: (1, []), 6: (1, [])}
-    cleaned = line_duplicates.drop_lines(odd, line_duplicates.duplicates(odd))
+    cleaned = line_duplicates.drop_lines(odd)
     assert cleaned.columns == odd.columns and cleaned.count() == odd.count()
 
 
+def edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def changed(rng, line: str, times: int) -> str:
+    for _ in range(times):
+        at, kind = int(rng.integers(0, len(line))), rng.integers(0, 3)
+        line = line[:at] + ["", "é", "é" + line[at]][kind] + line[at + 1 :]
+    return line
+
+
+def test_banded_distance_against_plain_one():
+    rng = np.random.default_rng(3)
+    for _ in range(400):
+        a = "".join(rng.choice(list("ab"), rng.integers(5, 80)))
+        b = changed(rng, a, rng.integers(0, 4))
+        for limit in range(4):
+            assert line_duplicates.within(a, b, limit) == (edits(a, b) <= limit), (a, b, limit)
+
+
+@pytest.mark.parametrize("crowd", [1, 32])
+def test_duplicate_lines_against_all_pairs(spark, monkeypatch, crowd):
+    monkeypatch.setattr(line_duplicates, "CROWD", crowd)
+    rng = np.random.default_rng(5)
+    bases = [" ".join(prose(600 + i, 8)) for i in range(4)] + ["short one"]
+    texts = ["\n".join(changed(rng, bases[rng.integers(0, 5)], rng.integers(0, 3)) for _ in range(rng.integers(1, 5)))
+             for _ in range(40)]
+    # Repeated rows, and different texts without an id or under one.
+    rows = [(None if i % 3 == 0 else i // 4, t) for i, t in enumerate(texts + texts[:6])] + [(None, texts[0])] * 2 + [(2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    seen, want, left = [], [], []
+    for doc_id, text in sorted(rows, key=lambda r: -1 if r[0] is None else r[0]):
+        again, lines = [], (text or "").split("\n")
+        for at, line in enumerate(lines):
+            near = [s for s in seen if s == line or min(len(s), len(line)) >= line_duplicates.SHORTEST and edits(s, line) <= 1]
+            if line and near:
+                again.append(at)
+            seen.append(line)
+        want.append((doc_id, len(lines), again))
+        left.append((doc_id, None if text is None else "\n".join(x for at, x in enumerate(lines) if at not in again)))
+    assert sorted(map(repr, map(tuple, line_duplicates.duplicates(docs).collect()))) == sorted(map(repr, want))
+    assert sorted(map(repr, map(tuple, line_duplicates.drop_lines(docs).collect()))) == sorted(map(repr, left))
+
+
+def test_very_long_lines_cost_in_proportion(spark, monkeypatch):
+    monkeypatch.setattr(line_duplicates, "CROWD", 2)
+    long = " ".join(prose(700, 20_000))
+    rows = [(i, long[:-9] + f"{i:09d}") for i in range(9)] + [(9, long[:-9] + "00000000"), (10, long[:-9] + "987654321")]
+    found = line_duplicates.duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["doc_id"] for r in found if r["duplicates"]) == list(range(1, 10))
+
+
 def test_mixing_reaches_targets(spark, odd, empty):
     rows = [(i, " ".join(prose(100 + i) + (["marker"] * 3 if i % 4 == 0 else []))) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
