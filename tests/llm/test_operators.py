@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from worksight.llm import (
+    bloom,
     components,
     decontamination,
     filter_cascade,
@@ -217,6 +218,16 @@ def test_filter_cascade_is_exact(spark):
     assert universe.where(cascade.contains(F.col("key")) != (F.col("key") % 7 == 0)).count() == 0
 
 
+def test_filter_cascade_of_more_keys_than_one_filter_holds(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "MAX_BITS", 1 << 12)
+    universe = spark.range(20_000).select(F.col("id").cast("string").alias("key"))
+    cascade = filter_cascade.FilterCascade(universe.where("key % 7 = 0"), universe)
+    assert len(cascade.levels[0].parts) > 4 and len(cascade.levels) < 8
+    assert universe.where(cascade.contains(F.col("key")) != (F.col("key") % 7 == 0)).count() == 0
+    kept = bloom.keep_possible(universe, "key", universe.where("key % 7 = 0"), "key")
+    assert kept.where("key % 7 = 0").count() == 2858
+
+
 def test_url_rules(spark):
     urls = ["https://A.Example.ORG/en/12?q=/es/", "http://org/", "http://org", "x.org/", None, "ftp://b.bad.net#://org/",
             "http://notexample.org/es/1", "http://example.org/es/"]
