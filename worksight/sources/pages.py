@@ -48,15 +48,19 @@ def each_item(items: Column) -> Column:
     return F.transform(items, lambda item: F.from_json(item, schemas.WORK, STRICT))
 
 
+def items_of(message: Column, body: Column) -> Column:
+    """The works of a decoded ``message``, one by one from ``body`` where some are no objects."""
+    texts = F.from_json(body, "message struct<items: array<string>>", STRICT)["message"]["items"]
+    return F.coalesce(message["items"], each_item(texts))
+
+
 def with_envelope(pages: DataFrame) -> DataFrame:
     """Add ``parsed`` and, for parsed bodies, ``items``, ``next_cursor`` and ``total_results``."""
     parsed = parses_as_object(F.col("body"))
-    message = decode_envelope(F.col("body"))
-    texts = F.from_json("body", "message struct<items: array<string>>", STRICT)["message"]["items"]
     return (
         pages.withColumn("parsed", parsed)
-        .withColumn("_m", F.when(F.col("parsed"), message))
-        .withColumn("items", F.when(F.col("parsed"), F.coalesce(F.col("_m")["items"], each_item(texts))))
+        .withColumn("_m", F.when(F.col("parsed"), decode_envelope(F.col("body"))))
+        .withColumn("items", F.when(F.col("parsed"), items_of(F.col("_m"), F.col("body"))))
         .withColumn("next_cursor", F.col("_m")["next-cursor"])
         .withColumn("total_results", F.col("_m")["total-results"])
         .drop("_m")
@@ -69,6 +73,24 @@ def usable_pages(pages: DataFrame) -> DataFrame:
         "parsed", "body")
 
 
+def first_usable_pages(pages: DataFrame) -> DataFrame:
+    """One usable response per request (smallest ``page_id``), its works in place of the body.
+
+    Responses are chosen by their ids alone: the works of copies are neither
+    decoded nor moved.  Ids must tell the landed responses apart.
+    """
+    answered = pages.where(F.col("http_status") == 200)
+    first = (
+        answered.where(parses_as_object(F.col("body")))
+        .groupBy(*REQUEST_KEYS)
+        .agg(F.min("page_id").alias("page_id"))
+        .select("page_id")
+    )
+    message = decode_envelope(F.col("body"))
+    return answered.join(first, "page_id", "left_semi").withColumn(
+        "items", items_of(message, F.col("body"))).drop("body")
+
+
 def counted_pages(pages: DataFrame) -> DataFrame:
     """Usable responses with the number of their works in place of the works."""
     return usable_pages(pages).withColumn("n_items", n_items(F.col("items"))).drop("items")
