@@ -320,12 +320,29 @@ def test_mixing_reaches_targets(spark, odd, empty):
     rates = mixing.fit_rates(posteriors, [total / 2, total / 2]).collect()
     marked = sum(r["rate"] * r["n_tokens"] * r["posterior"][1] for r in rates)
     # Rates near 1 count for a little too.
-    assert abs(marked - total / 2) < 0.03 * total and min(r["rate"] for r in rates) >= 0
+    assert abs(marked - total / 2) < 0.005 * total and min(r["rate"] for r in rates) >= 0
     same = mixing.domain_posteriors(odd, labels.limit(0), ["plain", "marked"])
     assert ids(mixing.repeat_by_rate(odd, mixing.fit_rates(same, [1.0, 1.0]))) == []
     assert mixing.fit_rates(mixing.domain_posteriors(empty, labels, ["plain", "marked"]), [1.0, 1.0]).count() == 0
 
 
+def test_fractions_of_rates_meet_totals(spark):
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    rates = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_key"),
+                        F.element_at(F.array(*map(F.lit, [0.0, 0.25, 1.0, 1.5])), (F.col("doc_id") % 4 + 1).cast("int")).alias("rate"))
+    times = {r[0]: r[1] for r in mixing.repeat_by_rate(docs, rates).groupBy(F.col("doc_id") % 4).count().collect()}
+    assert 0 not in times and times[2] == 1000
+    assert abs(times[1] - 250) < 60 and abs(times[3] - 1500) < 60
+
+
+def test_mixing_tells_whole_words_from_their_beginnings(spark):
+    toxic, clean = "worthless", "worthy"
+    docs = spark.createDataFrame([(i, f"{toxic if i % 2 else clean} {' '.join(prose(i, 20))}") for i in range(80)], "doc_id long, text string")
+    labels = docs.where("doc_id < 60").select(F.col("doc_id").alias("id"), F.when(F.col("doc_id") % 2 == 1, "toxic").otherwise("other").alias("domain"))
+    found = mixing.domain_posteriors(docs, labels, ["other", "toxic"]).where("id >= 60").collect()
+    assert len(found) == 20 and all((r["posterior"][1] > 0.5) == (r["id"] % 2 == 1) for r in found)
+
+
 def test_quality_network_learns(spark, odd, empty):
     good = [" ".join(prose(300 + i)) for i in range(60)]
     poor = [re.sub(" ", "%% ", text) for text in good]

@@ -19,35 +19,41 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from worksight.llm.expressions import stored, text_key, words
+from worksight.llm.expressions import bind, stored, text_key, words
 
-# Stems that tell the domains of labelled documents apart best.
+# Words and stems that tell the domains of labelled documents apart best.
 FEATURES = 4_000
-# Words count by their first letters, so that unseen endings of a known word are known too.
+# Words also count by their first letters, so that unseen endings of a known word are known too.
 STEM = 5
 # Labelled rows that are learned from, chosen by a hash of their id.
 MAX_LABELLED = 20_000
 # Weight of rates near 1 against exact targets, as a share of all tokens.  Without
 # it, targets that no mix reaches would throw out all documents in doubt.
-NEAR_ONE = 0.01
+NEAR_ONE = 0.001
 # Fitting ends when the gradient is this small, as a share of all tokens.
 TOLERANCE = 0.001
 MAX_STEPS = 50
 
 
-def _telling_stems(learning: DataFrame) -> list[str]:
-    """Stems whose presence depends most on the label, by the chi-squared statistic."""
+def _features(found: Column) -> Column:
+    """The distinct words among ``found`` and their stems, which end in a character no word has."""
+    return bind(F.array_distinct(found), lambda distinct: F.concat(distinct, F.array_distinct(
+        F.transform(distinct, lambda word: F.concat(F.substring(word, 1, STEM), F.lit("*"))))))
+
+
+def _telling_words(learning: DataFrame) -> list[str]:
+    """Words whose presence depends most on the label, by the chi-squared statistic."""
     sizes = learning.groupBy("label").agg(F.count(F.lit(1)).alias("of_label"))
     total = learning.count()
-    seen = (learning.select("label", F.explode(F.array_distinct("tokens")).alias("stem"))
-            .groupBy("stem", "label").agg(F.count(F.lit(1)).alias("n")))
-    in_all = seen.groupBy("stem").agg(F.sum("n").alias("n_all")).where("n_all > 1")
+    seen = (learning.select("label", F.explode("tokens").alias("word"))
+            .groupBy("word", "label").agg(F.count(F.lit(1)).alias("n")))
+    in_all = seen.groupBy("word").agg(F.sum("n").alias("n_all")).where("n_all > 1")
     expected = F.col("n_all") * F.col("of_label") / total
-    # Labels a stem never occurs with add what was expected of them.
+    # Labels a word never occurs with add what was expected of them.
     chi = F.sum((F.col("n") - expected) ** 2 / expected - expected) + F.first("n_all")
-    ranked = (seen.join(in_all, "stem").join(F.broadcast(sizes), "label").groupBy("stem")
-              .agg(chi.alias("chi")).orderBy(F.desc("chi"), "stem").limit(FEATURES))
-    return [row["stem"] for row in ranked.collect()]
+    ranked = (seen.join(in_all, "word").join(F.broadcast(sizes), "label").groupBy("word")
+              .agg(chi.alias("chi")).orderBy(F.desc("chi"), "word").limit(FEATURES))
+    return [row["word"] for row in ranked.collect()]
 
 
 def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
@@ -62,11 +68,11 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     sample = stored(labelled.where(F.col("domain").isin(domains) & F.col("id").isNotNull())
                     .select("id", known.cast("double").alias("label"))
                     .orderBy(F.xxhash64("id"), "id", "label").limit(MAX_LABELLED), "labels")
-    tokens = lambda rows: rows.select(
-        "id", *(c for c in rows.columns if c in ("label", "text_key")),
-        F.transform(words(F.col("text")), lambda w: F.substring(w, 1, STEM)).alias("tokens"))
+    tokens = lambda rows: rows.withColumn("t", bind(words(F.col("text")), lambda found: F.struct(
+        F.size(found).cast("long").alias("n_tokens"), _features(found).alias("tokens")))).drop("text").select(
+        "*", "t.*").drop("t")
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    rows = tokens(texts.withColumn("text_key", text_key(F.col("text")))).withColumn("n_tokens", F.size("tokens").cast("long"))
+    rows = tokens(texts.withColumn("text_key", text_key(F.col("text"))))
     learning = stored(tokens(texts.join(F.broadcast(sample), "id")), "labelled-documents")
     if learning.select("label").distinct().count() < 2:
         only = learning.first()
@@ -74,10 +80,10 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
                   for k in range(len(domains))]
         return stored(rows.select("id", "text_key", "n_tokens", F.array(*map(F.lit, shares)).alias("posterior")),
                       "posteriors")
-    stems = _telling_stems(learning)
-    if not stems:
-        stems = [""]
-    presence = CountVectorizerModel.from_vocabulary(stems, "tokens", "features", binary=True)
+    known_words = _telling_words(learning)
+    if not known_words:
+        known_words = [""]
+    presence = CountVectorizerModel.from_vocabulary(known_words, "tokens", "features", binary=True)
     model = LogisticRegression(family="multinomial", maxIter=30, regParam=0.001).fit(
         presence.transform(learning).select("features", "label"))
     # Domains after the last labelled one are unknown to the model.
@@ -128,13 +134,18 @@ def expected_tokens(posteriors: DataFrame, n_domains: int) -> list[float]:
 
 def repeat_by_rate(docs: DataFrame, rates: DataFrame, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
-    """Each document as often as the whole number nearest its rate says.
+    """Each document as often as its rate says.
 
+    The fraction of a rate is the chance of one more appearance, drawn by a hash of
+    the document, so that domain totals are met on average and runs agree.
     ``rates`` has an ``id``, ``text_key`` and ``rate`` per document; rows of
     ``docs`` without a rate stay once.
     """
-    changed = stored(rates.where("round(rate) != 1").groupBy("id", "text_key").agg(
-        F.round(F.avg("rate")).cast("int").alias("times")), "changed-rates")
+    drawn = F.pmod(F.xxhash64("id", "text_key"), F.lit(1 << 20)) / (1 << 20)
+    whole = F.floor("rate")
+    times = whole + (F.col("rate") - whole > drawn).cast("int")
+    changed = stored(rates.select("id", "text_key", times.cast("int").alias("times")).where("times != 1")
+                     .groupBy("id", "text_key").agg(F.max("times").alias("times")), "changed-rates")
     times = F.coalesce(changed["times"], F.lit(1))
     row = F.struct(*(docs[c] for c in docs.columns))
     same = docs[id_col].eqNullSafe(changed["id"]) & (text_key(docs[text_col]) == changed["text_key"])

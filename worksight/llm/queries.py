@@ -95,12 +95,17 @@ def mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` mixed so that toxic text has no share and all other text keeps its amount."""
+    """``docs`` mixed so that toxic text has no share and all other text keeps its amount.
+
+    Each document stays once or goes, whichever is nearer its rate: no clean one is
+    lost by chance, and none is repeated.
+    """
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("toxic") == 0, "other")
     posteriors = mixing.domain_posteriors(
         docs, labels.select(F.col("doc_id").alias("id"), domain.alias("domain")), ["other", "toxic"])
     other, _ = mixing.expected_tokens(posteriors, 2)
-    return mixing.repeat_by_rate(docs, mixing.fit_rates(posteriors, [other, 0.0]))
+    rates = mixing.fit_rates(posteriors, [other, 0.0])
+    return mixing.repeat_by_rate(docs, rates.withColumn("rate", (F.col("rate") >= 0.5).cast("double")))
 
 
 def judged_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
