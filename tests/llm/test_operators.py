@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -185,6 +186,32 @@ def test_remembered_pieces_encode_as_whole_texts():
         assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == whole, repr(text)
 
 
+def test_vocabularies_with_other_rules_encode_whole_texts():
+    rules = json.loads(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text())
+    usual = rules["pre_tokenizer"]
+    digits = {"type": "Sequence", "pretokenizers": [{"type": "Digits", "individual_digits": True}, usual]}
+    for changed in ({"pre_tokenizer": digits}, {"normalizer": {"type": "Lowercase"}},
+                    {"pre_tokenizer": usual | {"add_prefix_space": True}}):
+        encoder = token_files.Encoder(json.dumps(rules | changed))
+        for text in ("In 2024 and 1999", "A word", "", "12 345  x"):
+            whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+            assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == whole, (changed, text)
+
+
+def test_token_files_split_rows_without_ids(spark):
+    vocabulary = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
+    docs = spark.range(4000).select(F.when(F.col("id") % 4 == 0, F.col("id")).alias("doc_id"),
+                                    F.concat(F.lit("text "), F.repeat(F.col("id").cast("string"), 300)).alias("text"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        parts = token_files.write_tokens(docs, vocabulary)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert parts.where("first is null").count() > 3
+    got = [r["doc_id"] for r in token_files.read_digests(parts).orderBy("start").collect()]
+    assert got == [None] * 3000 + list(range(0, 4000, 4))
+
+
 def test_shards_fit_their_limit(odd, empty):
     many = odd.withColumn("text", F.explode(F.array_repeat("text", 50)))
     found = sharding.assign(many, 30_000).collect()

@@ -13,6 +13,7 @@ have the end id alone.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import uuid
@@ -23,10 +24,11 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from worksight.llm.expressions import stored
+from worksight.llm.expressions import stored, text_key
 from worksight.session import new_run_dir
 
 # Pieces of text whose ids a Python worker remembers, and the longest piece it remembers.
@@ -42,12 +44,28 @@ PIECE = re.compile(
 PLAIN = re.compile(r" ?(?:[A-Za-z]+|[0-9]+)")
 
 
+def splits_at_pieces(rules: dict) -> bool:
+    """Whether a vocabulary, given as its parsed JSON, encodes each ``PIECE`` on its own.
+
+    Byte-level ones do, if they split words by the usual pattern and no other rule
+    changes texts before or after.
+    """
+    splitting, model = rules.get("pre_tokenizer") or {}, rules["model"]
+    return (
+        splitting.get("type") == "ByteLevel"
+        and splitting.get("use_regex", True)
+        and not splitting.get("add_prefix_space", True)
+        and not rules.get("normalizer")
+        and model.get("type") == "BPE"
+        and not any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+    )
+
+
 class Encoder:
     """Encodes whole texts, and looks up pieces it has met before.
 
-    A byte-level vocabulary never joins characters over the borders of ``PIECE``,
-    so pieces encode on their own.  Texts that spell out a token added to the
-    vocabulary, such as an end mark, are encoded in one go.
+    Texts are encoded in one go if the vocabulary has other rules for splitting
+    them, or if they spell out a token added to it, such as an end mark.
     """
 
     def __init__(self, vocabulary: str):
@@ -55,6 +73,9 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.by_piece = splits_at_pieces(json.loads(vocabulary))
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
@@ -70,7 +91,7 @@ class Encoder:
         return np.array([t.id for t in tokens], self.dtype).tobytes()
 
     def encode(self, text: str) -> bytes:
-        if any(token in text for token in self.added):
+        if not self.by_piece or any(token in text for token in self.added):
             return self._ids(text).tobytes()
         pieces = PIECE.findall(text)
         found = list(map(self.known.get, pieces))
@@ -96,6 +117,7 @@ def _writer(folder: str, vocabulary: str, end_id: int) -> Callable:
                 continue
             if encoder is None:
                 encoder, first = worker_encoder(vocabulary), batch["id"].slice(0, 1)
+                place = TaskContext.get().partitionId()
                 end = np.array([end_id], encoder.dtype).tobytes()
                 files, path = fs.FileSystem.from_uri(name)
                 files.create_dir(os.path.dirname(path))
@@ -115,29 +137,37 @@ def _writer(folder: str, vocabulary: str, end_id: int) -> Callable:
             for file in (index, index_file, ids):
                 file.close()
             yield pa.RecordBatch.from_arrays(
-                [first, pa.array([name]), pa.array([encoder.dtype.itemsize]), pa.array([docs]),
-                 pa.array([total])], ["first", "part", "width", "n_docs", "n_tokens"])
+                [pa.array([place]), first, pa.array([name]), pa.array([encoder.dtype.itemsize]), pa.array([docs]),
+                 pa.array([total])], ["place", "first", "part", "width", "n_docs", "n_tokens"])
     return write
 
 
+def shared_folder(spark: SparkSession, folder: str) -> str:
+    """``folder`` with the file system that Spark finds it on."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    found = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    qualified = found.makeQualified(path).toString()
+    return qualified if "://" in qualified else "file://" + qualified.removeprefix("file:")
+
+
 def write_tokens(docs: DataFrame, vocabulary: str, end_id: int = 0, folder: str | None = None,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Write ``docs`` in order of their ids; returns the table of parts.
 
-    ``vocabulary`` is the JSON text of a byte-level tokenizer.  ``folder`` must
-    be one that all executors share; by default it lies below the checkpoint folder.
+    ``vocabulary`` is the JSON text of a tokenizer.  ``folder`` must be one that all
+    executors share; by default it lies below the checkpoint folder.  Rows that share
+    an id, or have none, are ordered by a hash of their texts and may fill many parts.
     """
-    folder = folder or new_run_dir(docs.sparkSession, "token-files")
-    folder = folder if "://" in folder else "file://" + folder.removeprefix("file:")
+    folder = shared_folder(docs.sparkSession, folder or new_run_dir(docs.sparkSession, "token-files"))
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     parts = stored(
-        rows.repartitionByRange("id").sortWithinPartitions("id")
+        rows.withColumn("key", text_key(F.col("text"))).repartitionByRange("id", "key")
+        .sortWithinPartitions("id", "key").drop("key")
         .mapInArrow(_writer(folder, vocabulary, end_id),
-                    f"first {id_type}, part string, width long, n_docs long, n_tokens long"), "parts")
-    # One row per part; equal ids never lie in two parts.
-    before = Window.orderBy(F.col("first").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1)
+                    f"place long, first {id_type}, part string, width long, n_docs long, n_tokens long"), "parts")
+    # One row per part.
+    before = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     return parts.withColumn("base", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
 
 
