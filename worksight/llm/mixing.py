@@ -86,10 +86,10 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     presence = CountVectorizerModel.from_vocabulary(known_words, "tokens", "features", binary=True)
     model = LogisticRegression(family="multinomial", maxIter=30, regParam=0.001).fit(
         presence.transform(learning).select("features", "label"))
-    # Domains after the last labelled one are unknown to the model.
-    learned = vector_to_array("probability")
-    posterior = F.transform(F.sequence(F.lit(0), F.lit(len(domains) - 1)),
-                            lambda k: F.coalesce(F.get(learned, k), F.lit(0.0)))
+    # Domains after the last labelled one are unknown to the model.  The model's column is
+    # named once and outside of lambdas, where it would run again for every domain.
+    posterior = F.slice(F.concat(vector_to_array("probability"), F.array_repeat(F.lit(0.0), len(domains))),
+                        1, len(domains))
     return stored(model.transform(presence.transform(rows)).select(
         "id", "text_key", "n_tokens", posterior.alias("posterior")), "posteriors")
 
