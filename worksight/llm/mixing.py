@@ -36,9 +36,8 @@ MAX_STEPS = 50
 
 
 def _features(found: Column) -> Column:
-    """The distinct words among ``found`` and their stems, which end in a character no word has."""
-    return bind(F.array_distinct(found), lambda distinct: F.concat(distinct, F.array_distinct(
-        F.transform(distinct, lambda word: F.concat(F.substring(word, 1, STEM), F.lit("*"))))))
+    """The distinct words among ``found`` and their stems; a short word is its own stem."""
+    return F.array_distinct(F.concat(found, F.transform(found, lambda word: F.substring(word, 1, STEM))))
 
 
 def _telling_words(learning: DataFrame) -> list[str]:
