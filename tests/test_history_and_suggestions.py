@@ -6,10 +6,12 @@ import datetime as dt
 
 from oracle import multiset
 from pyspark.sql import functions as F
+from shuffles import shuffled_rows
 
 from worksight import reports
 from worksight.operators.history import corpus_as_of
 from worksight.operators.versions import latest_per_doi
+from worksight.plans import authors
 from worksight.plans.authors import author_profiles
 from worksight.plans.suggestions import keyword_suggestions
 from worksight.plans.topics import topic_sentiment
@@ -68,6 +70,20 @@ def test_author_profiles(spark):
     assert author_profiles(works.limit(0), lexicon).count() == 0
 
 
+def test_coauthors_of_large_teams(spark, monkeypatch):
+    # Teams of made-up names that share members, with more pairs than may be shuffled.
+    teams = [{f"A{i}" for i in range(first, last)} for first, last in ((0, 300), (200, 420), (5, 6), (900, 902))]
+    works = spark.createDataFrame([(str(i), ", ".join(sorted(t)), "", "") for i, t in enumerate(teams)],
+                                  "doi string, authors string, abstract string, creation_date string")
+    lexicon = spark.createDataFrame([("good", 2)], "word string, weight int")
+    found = author_profiles(works, lexicon)
+    assert shuffled_rows(found) < 10_000
+    want = {a: len(set().union(*(t for t in teams if a in t))) - 1 for a in set().union(*teams)}
+    assert {r.author: r.n_coauthors for r in found.collect()} == want
+    monkeypatch.setattr(authors, "BLOCK_PAIRS", 1_000)
+    assert {r.author: r.n_coauthors for r in author_profiles(works, lexicon).collect()} == want
+
+
 def test_topics_and_their_sentiment(spark):
     # Two made-up subjects with words of their own and opposite tones.
     subjects = {"ocean wave tide coral": "good", "engine piston valve gear": "bad"}
