@@ -196,3 +196,15 @@ def test_word_cloud_stream_keeps_exact_top_words_across_restart(spark, sf001, sc
     table = spark.read.schema(schemas.FLAT_WORKS).parquet(f"{scratch}/flat")
     got = [tuple(r) for r in analytics.read_cloud(spark, f"{scratch}/cloud").collect()]
     assert got == [tuple(r) for r in words.word_frequencies(table, stops, k=20).collect()]
+
+
+def test_series_is_stored_with_one_sort_in_one_task(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(analytics.sinks, "write_batch", lambda df, *_: written.append(df))
+    totals = spark.range(100, numPartitions=20).select(
+        F.format_string("day %03d", 99 - F.col("id")).alias("period"), F.lit(2).alias("n_docs"), F.lit(1).alias("total"))
+    analytics._store_series("unused")(totals, 0)
+    periods = written[0].rdd.glom().map(lambda rows: [r.period for r in rows]).collect()
+    assert periods == [[f"day {i:03d}" for i in range(100)]]
+    # Merging sorted partitions into one task would keep all their sorters in it.
+    assert "Coalesce" not in written[0]._jdf.queryExecution().executedPlan().toString()

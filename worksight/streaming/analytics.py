@@ -68,8 +68,9 @@ def _store_series(out_dir: str):
     def run(totals: DataFrame, batch_id: int) -> None:
         series = totals.select(
             "period", "n_docs", (F.col("total") / F.col("n_docs")).alias("sentiment")
-        ).orderBy("period")
-        sinks.write_batch(series.coalesce(1), out_dir, batch_id)
+        )
+        # Gathered first and sorted once: one task would otherwise hold a sorter for every partition.
+        sinks.write_batch(series.repartition(1).sortWithinPartitions("period"), out_dir, batch_id)
 
     return run
 
