@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from oracle import multiset
+from shuffles import shuffled_rows
 
 from worksight import schemas
 from worksight.plans import requests, sentiment
@@ -104,3 +105,15 @@ def test_landing_delay_matches_rows(spark, sf001):
         assert (r.n_rows, r.min_days, r.max_days, r.n_over_30_days) == (
             len(grp), grp.d.min(), grp.d.max(), int((grp.d > 30).sum()))
         assert r.min_days <= r.median_days <= r.p95_days <= r.max_days
+
+
+def test_only_matches_are_shuffled(spark):
+    # Works made up for the test; every tenth one mentions what is asked for.
+    works = spark.createDataFrame([(i, ["plain"] * 50 + (["good", "idea"] if i % 10 == 0 else [])) for i in range(400)],
+                                  "id long, tokens array<string>")
+    phrases = spark.createDataFrame([(" good idea ", "good", 2), (" idea good ", "idea", 2)],
+                                    "phrase string, first_token string, n_tokens int")
+    lexicon = spark.createDataFrame([("good", 3)], "word string, weight int")
+    found = requests.scored_matches(works, phrases, lexicon)
+    assert shuffled_rows(found) < 400
+    assert sorted(map(tuple, found.collect())) == [(i, 3, " good idea ") for i in range(0, 400, 10)]
