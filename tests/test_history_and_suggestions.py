@@ -88,7 +88,8 @@ def test_topics_and_their_sentiment(spark):
     # Two made-up subjects with words of their own and opposite tones.
     subjects = {"ocean wave tide coral": "good", "engine piston valve gear": "bad"}
     rows = [(f"{i}-{tone}", f"{words} " * 4 + tone, f"{2000 + i % 2}-01-01")
-            for words, tone in subjects.items() for i in range(60)] + [("no-date", "ocean", ""), ("no-words", "", "2000-01-01")]
+            for words, tone in subjects.items() for i in range(60)] + [
+        ("no-date", "ocean", ""), ("no-words", "", "2000-01-01"), ("year-without-words", "", "1999-01-01")]
     works = spark.createDataFrame(rows, "doi string, abstract string, creation_date string")
     lexicon = spark.createDataFrame([("good", 1), ("bad", -1)], "word string, weight int")
     stops = spark.createDataFrame([("good",), ("bad",)], "word string")
