@@ -370,6 +370,16 @@ def test_mixing_tells_whole_words_from_their_beginnings(spark):
     assert len(found) == 20 and all((r["posterior"][1] > 0.5) == (r["id"] % 2 == 1) for r in found)
 
 
+def test_mixing_learns_from_every_label(spark, monkeypatch):
+    kept, store = {}, mixing.stored
+    monkeypatch.setattr(mixing, "stored", lambda df, name: kept.setdefault(name, store(df, name)))
+    docs = spark.range(20_500).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 1, "worthless").otherwise("worthy").alias("text"))
+    labels = docs.select(F.col("doc_id").alias("id"), F.when(F.col("doc_id") % 2 == 1, "toxic").otherwise("other").alias("domain"))
+    mixing.domain_posteriors(docs, labels, ["other", "toxic"])
+    assert kept["labelled-documents"].count() == 20_500
+
+
 def test_quality_network_learns(spark, odd, empty):
     good = [" ".join(prose(300 + i)) for i in range(60)]
     poor = [re.sub(" ", "%% ", text) for text in good]

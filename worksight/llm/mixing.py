@@ -25,8 +25,6 @@ from worksight.llm.expressions import bind, stored, text_key, words
 FEATURES = 4_000
 # Words also count by their first letters, so that unseen endings of a known word are known too.
 STEM = 5
-# Labelled rows that are learned from, chosen by a hash of their id.
-MAX_LABELLED = 20_000
 # Weight of rates near 1 against exact targets, as a share of all tokens.  Without
 # it, targets that no mix reaches would throw out all documents in doubt.
 NEAR_ONE = 0.001
@@ -42,16 +40,13 @@ def _features(found: Column) -> Column:
 
 def _telling_words(learning: DataFrame) -> list[str]:
     """Words whose presence depends most on the label, by the chi-squared statistic."""
-    sizes = learning.groupBy("label").agg(F.count(F.lit(1)).alias("of_label"))
-    total = learning.count()
-    seen = (learning.select("label", F.explode("tokens").alias("word"))
-            .groupBy("word", "label").agg(F.count(F.lit(1)).alias("n")))
-    in_all = seen.groupBy("word").agg(F.sum("n").alias("n_all")).where("n_all > 1")
-    expected = F.col("n_all") * F.col("of_label") / total
-    # Labels a word never occurs with add what was expected of them.
-    chi = F.sum((F.col("n") - expected) ** 2 / expected - expected) + F.first("n_all")
-    ranked = (seen.join(in_all, "word").join(F.broadcast(sizes), "label").groupBy("word")
-              .agg(chi.alias("chi")).orderBy(F.desc("chi"), "word").limit(FEATURES))
+    sizes = {row["label"]: row["n"] for row in learning.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(sizes.values())
+    seen = learning.select("label", F.explode("tokens").alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("n_all"), *(F.count_if(F.col("label") == k).alias(f"n_{i}") for i, k in enumerate(sizes)))
+    expected = [F.col("n_all") * (n / total) for n in sizes.values()]
+    chi = sum(((F.col(f"n_{i}") - e) ** 2 / e for i, e in enumerate(expected)), F.lit(0.0))
+    ranked = seen.where("n_all > 1").select("word", chi.alias("chi")).orderBy(F.desc("chi"), "word").limit(FEATURES)
     return [row["word"] for row in ranked.collect()]
 
 
@@ -60,19 +55,18 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     """``id``, ``n_tokens`` and the ``posterior`` of each of ``domains`` for every document.
 
     ``text_key`` tells apart different texts under one id or without an id.
-    ``labelled`` gives the domain of some documents (``id``, ``domain``).
-    Without any label all domains are equally likely.
+    ``labelled`` gives the domain of some documents (``id``, ``domain``); all of them
+    are learned from.  Without any label all domains are equally likely.
     """
     known = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
-    sample = stored(labelled.where(F.col("domain").isin(domains) & F.col("id").isNotNull())
-                    .select("id", known.cast("double").alias("label"))
-                    .orderBy(F.xxhash64("id"), "id", "label").limit(MAX_LABELLED), "labels")
+    labels = stored(labelled.where(F.col("domain").isin(domains) & F.col("id").isNotNull())
+                    .select("id", known.cast("double").alias("label")), "labels")
     tokens = lambda rows: rows.withColumn("t", bind(words(F.col("text")), lambda found: F.struct(
         F.size(found).cast("long").alias("n_tokens"), _features(found).alias("tokens")))).drop("text").select(
         "*", "t.*").drop("t")
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     rows = tokens(texts.withColumn("text_key", text_key(F.col("text"))))
-    learning = stored(tokens(texts.join(F.broadcast(sample), "id")), "labelled-documents")
+    learning = stored(tokens(texts.join(labels, "id")), "labelled-documents")
     if learning.select("label").distinct().count() < 2:
         only = learning.first()
         shares = [float(k == only["label"]) if only else 1 / len(domains)
@@ -83,8 +77,9 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     if not known_words:
         known_words = [""]
     presence = CountVectorizerModel.from_vocabulary(known_words, "tokens", "features", binary=True)
-    model = LogisticRegression(family="multinomial", maxIter=30, regParam=0.001).fit(
-        presence.transform(learning).select("features", "label"))
+    # Fitting passes over the features more than once.
+    found = stored(presence.transform(learning).select("features", "label"), "features")
+    model = LogisticRegression(family="multinomial", maxIter=30, regParam=0.001).fit(found)
     # Domains after the last labelled one are unknown to the model.  The model's column is
     # named once and outside of lambdas, where it would run again for every domain.
     posterior = F.slice(F.concat(vector_to_array("probability"), F.array_repeat(F.lit(0.0), len(domains))),
