@@ -11,6 +11,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from shuffles import shuffled_rows
 
 from worksight.llm import (
     bloom,
@@ -380,6 +381,20 @@ def test_mixing_learns_from_every_label(spark, monkeypatch):
     assert kept["labelled-documents"].count() == 20_500
 
 
+def test_mixing_shuffles_only_texts_with_a_label(spark):
+    texts = spark.range(4000).select("id", F.concat(F.lit("text "), "id").alias("text"))
+    labels = texts.where("id % 100 = 0").select("id", F.lit(1.0).alias("label"))
+    shuffled, before = [], spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    for limit in ("-1", "10m"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        found = mixing._labelled(texts, labels)
+        shuffled.append(shuffled_rows(found))
+        assert found.count() == 40
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Small tables take the way of large ones, so that disk grows evenly.
+    assert shuffled[0] == shuffled[1] and 80 <= shuffled[0] < 200
+
+
 def test_quality_network_learns(spark, odd, empty):
     good = [" ".join(prose(300 + i)) for i in range(60)]
     poor = [re.sub(" ", "%% ", text) for text in good]

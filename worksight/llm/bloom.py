@@ -7,6 +7,7 @@ come to the driver.  A filter of many keys has several parts of ``MAX_BITS``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -88,16 +89,21 @@ def build(keys: DataFrame, column: str, bits_per_key: int = 16, seed: int = 0) -
                              for part in range(n_parts)), size, seed)
 
 
-def keep_possible(rows: DataFrame, key: str, keys: DataFrame, column: str, bits_per_key: int = 16) -> DataFrame:
-    """``rows`` whose ``key`` may be among ``keys[column]``.
+def membership(keys: DataFrame, column: str, bits_per_key: int = 16) -> Callable[[Column], Column]:
+    """A condition that is false only for keys that are not among ``keys[column]``.
 
     The filter's bits reach the tasks as the value of a subquery.  They are no
     part of the query's text, which the driver keeps several copies of.  There is
     one part at most, so very many keys give more false hits, never a miss.
     """
-    keys = _distinct(keys, column)
+    spark, keys = keys.sparkSession, _distinct(keys, column)
     size = _longs(keys.count() * bits_per_key)
-    every = rows.sparkSession.range(size).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("bits"))
+    every = spark.range(size).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("bits"))
     longs = _set_bits(keys, size, 0).unionByName(every).groupBy("word").agg(F.bit_or("bits").alias("bits"))
     packed = stored(longs.agg(F.array_sort(F.collect_list(F.struct("word", "bits")))["bits"].alias("bits")), "filter")
-    return rows.where(_all_set(packed.scalar(), F.col(key), size, 0))
+    return lambda key: _all_set(packed.scalar(), key, size, 0)
+
+
+def keep_possible(rows: DataFrame, key: str, keys: DataFrame, column: str, bits_per_key: int = 16) -> DataFrame:
+    """``rows`` whose ``key`` may be among ``keys[column]``."""
+    return rows.where(membership(keys, column, bits_per_key)(F.col(key)))

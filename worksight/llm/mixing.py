@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from worksight.llm import bloom
 from worksight.llm.expressions import bind, stored, text_key, words
 
 # Words and stems that tell the domains of labelled documents apart best.
@@ -50,6 +51,15 @@ def _telling_words(learning: DataFrame) -> list[str]:
     return [row["word"] for row in ranked.collect()]
 
 
+def _labelled(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """``texts`` with their labels; few texts without one are shuffled."""
+    # Equal ids of different types have different hashes.
+    if texts.schema["id"].dataType == labels.schema["id"].dataType:
+        texts = bloom.keep_possible(texts, "id", labels, "id")
+    # Labels are hashed, so that texts need not be sorted, however many there are.
+    return texts.join(labels.hint("shuffle_hash"), "id")
+
+
 def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id``, ``n_tokens`` and the ``posterior`` of each of ``domains`` for every document.
@@ -66,7 +76,7 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
         "*", "t.*").drop("t")
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     rows = tokens(texts.withColumn("text_key", text_key(F.col("text"))))
-    learning = stored(tokens(texts.join(labels, "id")), "labelled-documents")
+    learning = stored(tokens(_labelled(texts, labels)), "labelled-documents")
     if learning.select("label").distinct().count() < 2:
         only = learning.first()
         shares = [float(k == only["label"]) if only else 1 / len(domains)
