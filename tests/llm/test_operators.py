@@ -338,6 +338,21 @@ def test_very_long_lines_cost_in_proportion(spark, monkeypatch):
     assert sorted(r["doc_id"] for r in found if r["duplicates"]) == list(range(1, 10))
 
 
+def test_texts_that_share_a_passage_are_not_all_paired(spark, monkeypatch):
+    kept, store, with_hubs = {}, near_duplicates.stored, near_duplicates._candidates
+    monkeypatch.setattr(near_duplicates, "stored", lambda df, name: kept.update({name: store(df, name)}) or kept[name])
+    monkeypatch.setattr(near_duplicates, "_candidates", lambda nodes: with_hubs(nodes).limit(0))
+    monkeypatch.setattr(near_duplicates, "COMMON", 0)
+    passage = prose(1, 30)
+    texts = [prose(1000 + i, 70) + passage for i in range(200)]
+    # Copies of the first twenty with another last word.
+    texts += [text[:-1] + ["other"] for text in texts[:20]]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r["group_id"] for r in near_duplicates.groups(docs).collect()}
+    assert found == {i: i % 200 for i in range(220)}
+    assert kept["separated-pairs"].count() < 220
+
+
 def test_mixing_reaches_targets(spark, odd, empty):
     rows = [(i, " ".join(prose(100 + i) + (["marker"] * 3 if i % 4 == 0 else []))) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

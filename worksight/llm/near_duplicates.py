@@ -45,6 +45,10 @@ LEVELS = (1, 2, 3)
 SAMPLED = 4_000
 COMMON = 100_000
 PROFILE = 256
+# Texts that share a shingle are paired only after a look at their profiles if there are more than so many.
+MANY = 64
+# Shingles of one class that this look tells apart.
+COUNTED = 4
 # Odd multipliers, one per sketch function, that each put hashes in another order.
 ORDERS = np.random.default_rng(5).integers(1, 1 << 63, FUNCTIONS, dtype=np.uint64) | np.uint64(1)
 
@@ -172,6 +176,16 @@ def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(shared >= total * SIMILARITY / (1 + SIMILARITY) - 1e-6))
 
 
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Profiles as bits, ``COUNTED`` for each class, of which as many are set as it has shingles."""
+    for batch in batches:
+        counts = np.frombuffer(b"".join(batch["profile"].to_pylist()), "<u2").reshape(-1, PROFILE)
+        bits = np.packbits((counts[:, :, None] > np.arange(COUNTED)).reshape(len(counts), -1), axis=1).view(np.int64)
+        # A profile that rules out nothing has no outline.
+        outlines = [None if count.max() == 0xFFFF else own for count, own in zip(counts, bits)]
+        yield pa.RecordBatch.from_arrays([batch["node"], pa.array(outlines, pa.list_(pa.int64()))], ["node", "outline"])
+
+
 def _common(docs: DataFrame, text_col: str) -> tuple[np.ndarray, np.ndarray]:
     """Sorted shingles that several of a sample of texts share, and their ranks, the rarest first."""
     share = max(1, docs.count() // SAMPLED)
@@ -229,17 +243,32 @@ def _separated(nodes: DataFrame, roots: DataFrame) -> DataFrame:
         "node", F.xxhash64(F.coalesce("root", "node")).alias("root"), "size", "prefix"), "prefixes")
     keys = placed.select("root", F.explode("prefix").alias("shingle"))
     # Most shingles stand in one group only and are done with here.
-    meeting = stored(keys.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-                     .where("low != high").select("shingle"), "meeting-shingles")
+    meeting = stored(keys.groupBy("shingle").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), (F.count(F.lit(1)) > MANY).alias("often"))
+        .where("low != high").select("shingle", "often"), "meeting-shingles")
     each = placed.select("node", "root", "size", F.posexplode("prefix").alias("place", "shingle"))
     met = stored(bloom.keep_possible(each, "shingle", meeting, "shingle").join(meeting, "shingle"), "meetings")
-    end = lambda name: met.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in ("node", "root", "size", "place")))
+    pairs, often = _meeting_pairs(met.where("not often")), met.where("often")
+    if not often.isEmpty():
+        # Texts around a large group would each be paired with all of it.
+        outlines = often.select("node").distinct().join(nodes, "node").select("node", "profile").mapInArrow(
+            _outlines, "node binary, outline array<bigint>")
+        beyond = sum((F.bit_count(F.get("outline_a", F.lit(i)).bitwiseAND(F.bitwise_not(F.get("outline_b", F.lit(i)))))
+                      for i in range(PROFILE * COUNTED // 64)), F.lit(0))
+        pairs = pairs.union(_meeting_pairs(often.join(outlines, "node"), F.coalesce(beyond, F.lit(0))))
+    return pairs.distinct()
+
+
+def _meeting_pairs(met: DataFrame, beyond: Column | int = 0) -> DataFrame:
+    """Pairs that share a shingle; at least ``beyond`` shingles of the first text are not in the second."""
+    end = lambda name: met.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in met.columns if c != "shingle"))
     # Shared shingles must lie at the first one that meets or after it.
     left = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
     needed = (F.col("size_a") + F.col("size_b")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
     return end("a").join(end("b"), "shingle").where(
         (F.col("node_a") < F.col("node_b")) & (F.col("root_a") != F.col("root_b")) & (left >= needed)
-    ).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+        & (F.col("size_a") - beyond >= needed)
+    ).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
 
 
 def _alike(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, id_col: str, text_col: str) -> DataFrame:
