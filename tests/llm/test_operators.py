@@ -410,6 +410,18 @@ def test_mixing_shuffles_only_texts_with_a_label(spark):
     assert shuffled[0] == shuffled[1] and 80 <= shuffled[0] < 200
 
 
+def test_documents_that_stay_once_are_not_shuffled(spark):
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    rates = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_key"),
+                        F.when(F.col("doc_id") % 100 == 0, 0.0).otherwise(1.0).alias("rate"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    kept = mixing.repeat_by_rate(docs, rates)
+    shuffled = shuffled_rows(kept)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert kept.count() == 3960 and shuffled < 200
+
+
 def test_quality_network_learns(spark, odd, empty):
     good = [" ".join(prose(300 + i)) for i in range(60)]
     poor = [re.sub(" ", "%% ", text) for text in good]

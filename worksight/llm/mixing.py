@@ -150,8 +150,10 @@ def repeat_by_rate(docs: DataFrame, rates: DataFrame, id_col: str = "doc_id",
     times = whole + (F.col("rate") - whole > drawn).cast("int")
     changed = stored(rates.select("id", "text_key", times.cast("int").alias("times")).where("times != 1")
                      .groupBy("id", "text_key").agg(F.max("times").alias("times")), "changed-rates")
+    # Most documents stay once, and need not be shuffled for that.
+    may_change = bloom.membership(changed, "text_key")(text_key(docs[text_col]))
     times = F.coalesce(changed["times"], F.lit(1))
     row = F.struct(*(docs[c] for c in docs.columns))
     same = docs[id_col].eqNullSafe(changed["id"]) & (text_key(docs[text_col]) == changed["text_key"])
-    return docs.join(changed, same, "left").select(
-        F.explode(F.array_repeat(row, times)).alias("row")).select("row.*")
+    return docs.where(~may_change).union(docs.where(may_change).join(changed, same, "left").select(
+        F.explode(F.array_repeat(row, times)).alias("row")).select("row.*"))
